@@ -1,0 +1,18 @@
+"""Join helpers for dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is copied to every task instead of shuffled against.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The row count is checked first, so a dimension that grows past the bound falls back to a shuffled join that
+    Spark plans on its own (sort-merge, or a broadcast that adaptive execution still picks when it fits).
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
