@@ -72,78 +72,112 @@ def unencodable_records(records: DataFrame) -> DataFrame:
 
 
 def _byte_at(value: Column, pos: Column) -> Column:
-    """The unsigned byte at 0-based ``pos`` of BINARY ``value`` (an O(1) slice, then its code point)."""
-    return F.ascii(F.decode(F.substring(value, pos + F.lit(1), 1), "ISO-8859-1"))
+    """The unsigned byte at 0-based ``pos`` of BINARY ``value``."""
+    return F.conv(F.hex(F.substring(value, (pos + F.lit(1)).cast("int"), 1)), 16, 10).cast("int")
 
 
-def _varint_step(df: DataFrame, i: int) -> DataFrame:
-    """Adds field ``i``: its text ``_f{i}``, the start of the next field ``_p{i+1}`` and an error ``_e{i}``.
+# Weight of the k-th 7-bit group, 2^(7k); the tenth group may only carry bit 63, the sign bit of a BIGINT.
+def _group_weights() -> Column:
+    return F.array(*[F.lit(1 << (7 * k) if k < 9 else -(1 << 63)).cast("bigint") for k in range(DECODE_GROUPS)])
 
-    ``_p{i}`` is NULL once an earlier field failed, which makes everything after it NULL too.
+
+def _read_varint(value: Column, size: Column, pos: Column) -> Column:
+    """The varint at ``pos`` as ``struct(n BIGINT, width INT, bad BOOLEAN)``.
+
+    ``width`` is the number of bytes read; it stays NULL (and ``bad`` true) when the datum ends first or the
+    tenth byte carries more than bit 63. One fold over the ten possible bytes, each step a few JVM expressions.
     """
-    value, size, pos = F.col("value"), F.col("_size"), F.col(f"_p{i}")
-    raw = [_byte_at(value, pos + F.lit(k)) for k in range(DECODE_GROUPS)]
-    inside = [pos + F.lit(k) < size for k in range(DECODE_GROUPS)]
-    # Number of varint bytes: up to the first byte without the continuation bit.
-    width = F.when(~inside[0], F.lit(None).cast("int"))
-    for k in range(DECODE_GROUPS):
-        last = raw[k] < F.lit(2) if k == DECODE_GROUPS - 1 else raw[k] < F.lit(128)
-        width = width.when(last, F.lit(k + 1))
-        if k + 1 < DECODE_GROUPS:
-            width = width.when(~inside[k + 1], F.lit(None).cast("int"))
-    staged = df.withColumn(f"_w{i}", width)
-    w = F.col(f"_w{i}")
-    n = F.lit(0).cast("bigint")
-    for k in range(DECODE_GROUPS):
-        group = F.shiftleft(raw[k].bitwiseAND(F.lit(127)).cast("bigint"), 7 * k)
-        n = n + F.when(w > F.lit(k), group).otherwise(F.lit(0).cast("bigint"))
-    staged = staged.withColumn(f"_n{i}", F.when(w.isNotNull(), n))
-    n = F.col(f"_n{i}")
-    negative = n.bitwiseAND(F.lit(1)) == F.lit(1)
-    length = F.shiftrightunsigned(n, 1)
-    start = pos + w
-    fits = (~negative) & (length <= size - start)
-    staged = staged.withColumn(f"_ok{i}", fits)
-    ok = F.col(f"_ok{i}")
-    data = F.when(ok, F.substring(value, (start + F.lit(1)).cast("int"), length.cast("int")))
-    text = data.cast("string")
-    error = (
-        F.when(pos.isNull(), F.lit(None).cast("string"))
-        .when(w.isNull(), F.lit(f"field {i} length truncated"))
-        .when(negative, F.lit(f"field {i} length negative"))
-        .when(~ok, F.lit(f"field {i} runs past the end"))
-        .when(~F.is_valid_utf8(text), F.lit(f"field {i} is not valid UTF-8"))
-    )
-    return (
-        staged.withColumn(f"_f{i}", text)
-        .withColumn(f"_e{i}", error)
-        .withColumn(f"_p{i + 1}", F.when(ok, start + length))
-        .drop(f"_w{i}", f"_n{i}", f"_ok{i}")
+    init = F.struct(
+        F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("int").alias("width"), F.lit(False).alias("bad")
     )
 
+    def step(acc: Column, k: Column) -> Column:
+        p = pos + k
+        byte = _byte_at(value, p)
+        n = acc["n"].bitwiseOR(byte.bitwiseAND(F.lit(127)).cast("bigint") * _group_weights()[k])
+        last = F.when(k == F.lit(9), byte < F.lit(2)).otherwise(byte < F.lit(128))
+        done = acc["width"].isNotNull() | acc["bad"]
+        return (
+            F.when(done, acc)
+            .when(p >= size, F.struct(acc["n"].alias("n"), F.lit(None).cast("int").alias("width"), F.lit(True).alias("bad")))
+            .when((k == F.lit(9)) & ~last, F.struct(n.alias("n"), F.lit(None).cast("int").alias("width"), F.lit(True).alias("bad")))
+            .otherwise(F.struct(n.alias("n"), F.when(last, k + F.lit(1)).alias("width"), F.lit(False).alias("bad")))
+        )
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(DECODE_GROUPS - 1)), init, step)
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluates ``value`` once and passes it to ``body`` (a one-element ``transform``)."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _field_step(value: Column, size: Column):
+    """One fold step: reads field ``i`` at ``acc.pos`` and appends its text, or records the first error."""
+
+    def step(acc: Column, i: Column) -> Column:
+        pos = acc["pos"]
+
+        def with_varint(v: Column) -> Column:
+            negative = v["n"].bitwiseAND(F.lit(1)) == F.lit(1)
+            length = F.shiftrightunsigned(v["n"], 1)
+            start = pos + v["width"]
+            fits = ~negative & (length <= size - start)
+            text = F.substring(value, (start + F.lit(1)).cast("int"), F.least(length, size).cast("int")).cast("string")
+            name = F.concat(F.lit("field "), i.cast("string"))
+
+            def failed(why: str) -> Column:
+                return F.struct(
+                    F.lit(None).cast("bigint").alias("pos"),
+                    F.concat(name, F.lit(why)).alias("err"),
+                    acc["fields"].alias("fields"),
+                )
+
+            return (
+                F.when(v["width"].isNull(), failed(" length truncated"))
+                .when(negative, failed(" length negative"))
+                .when(~fits, failed(" runs past the end"))
+                .when(~F.is_valid_utf8(text), failed(" is not valid UTF-8"))
+                .otherwise(
+                    F.struct(
+                        (start + length).alias("pos"),
+                        F.lit(None).cast("string").alias("err"),
+                        F.array_append(acc["fields"], text).alias("fields"),
+                    )
+                )
+            )
+
+        return F.when(pos.isNull(), acc).otherwise(_let(_read_varint(value, size, pos), with_varint))
+
+    return step
+
 
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Adds the 13 wire strings and ``decode_error`` (NULL when the datum decodes) to rows with a BINARY ``value``.
 
-    Wire field names that the input already has are replaced.
+    The datum is read by one fold over the 13 fields, carrying the read position, the fields read so far and the
+    first error; bytes after the 13th field are ignored. The plan stays a single projection whatever the field
+    count. Wire field names that the input already has are replaced.
     """
     base = messages.drop(*[c for c in WIRE_FIELDS if c in messages.columns])
-    df = base.withColumn("_size", F.octet_length("value").cast("bigint")).withColumn(
-        "_p1", F.when(F.col("_size") > F.lit(0), F.lit(0).cast("bigint"))
+    value = F.col("value")
+    size = F.octet_length(value).cast("bigint")
+    init = F.struct(
+        F.when(size > F.lit(0), F.lit(0).cast("bigint")).alias("pos"),
+        F.lit(None).cast("string").alias("err"),
+        F.array().cast("array<string>").alias("fields"),
     )
-    for i in range(1, len(WIRE_FIELDS) + 1):
-        df = _varint_step(df, i)
+    folded = F.aggregate(F.sequence(F.lit(1), F.lit(len(WIRE_FIELDS))), init, _field_step(value, size))
+    staged = base.withColumn("_dec", folded)
     error = F.coalesce(
-        F.when(F.col("value").isNull(), F.lit("value is NULL")),
-        F.when(F.col("_size") == F.lit(0), F.lit("value is empty")),
-        *[F.col(f"_e{i}") for i in range(1, len(WIRE_FIELDS) + 1)],
+        F.when(value.isNull(), F.lit("value is NULL")),
+        F.when(F.octet_length(value) == F.lit(0), F.lit("value is empty")),
+        F.col("_dec.err"),
     )
-    df = df.withColumn("decode_error", error)
-    decoded = [F.when(F.col("decode_error").isNull(), F.col(f"_f{i}")).alias(name) for i, name in
-               enumerate(WIRE_FIELDS, start=1)]
-    helpers = {"_size", *[f"_{t}{i}" for t in "fep" for i in range(1, len(WIRE_FIELDS) + 2)]}
-    keep = [c for c in df.columns if c not in helpers and c != "decode_error"]
-    return df.select(*keep, *decoded, "decode_error")
+    ok = error.isNull()
+    decoded = [F.when(ok, F.col("_dec.fields")[i]).alias(name) for i, name in enumerate(WIRE_FIELDS)]
+    keep = [c for c in staged.columns if c != "_dec"]
+    return staged.select(*keep, *decoded, error.alias("decode_error"))
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
