@@ -297,3 +297,26 @@ def frame_outcome_counts(outcomes: DataFrame) -> DataFrame:
     counts = outcomes.agg(*[F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in OUTCOMES])
     stack = ", ".join(f"'{o}', `{o}`" for o in OUTCOMES)
     return counts.selectExpr(f"stack({len(OUTCOMES)}, {stack}) as (outcome, frames)")
+
+
+def remap_fallback_names(table: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """Rewrites stored asset names that are a lower-cased fallback of a symbol the map now names.
+
+    A stored name ``n`` is a fallback when it equals ``lower(symbol)`` for a map entry whose asset name differs.
+    The map is case-sensitive, so several entries can share one lower-cased form; a name is rewritten only when
+    all of them agree on the new name, and never when ``n`` is itself a mapped asset name. ``remapped_from`` keeps
+    the old name of rewritten rows and is NULL elsewhere. The map is small and broadcast behind a size check.
+    """
+    fallbacks = (
+        symbol_map.select(F.lower("symbol").alias("_fallback"), F.col("asset_name").alias("_name"))
+        .where(F.col("_fallback") != F.col("_name"))
+        .groupBy("_fallback")
+        .agg(F.min("_name").alias("_name"), F.count_distinct("_name").alias("_names"))
+        .where(F.col("_names") == F.lit(1))
+    )
+    mapped = symbol_map.select(F.col("asset_name").alias("_mapped")).distinct()
+    remap = fallbacks.join(mapped, F.col("_fallback") == F.col("_mapped"), "left_anti").select("_fallback", "_name")
+    joined = table.join(bounded_broadcast(remap), F.col("asset_name") == F.col("_fallback"), "left")
+    columns = [F.coalesce(F.col("_name"), F.col("asset_name")).alias(c) if c == "asset_name" else F.col(c)
+               for c in table.columns]
+    return joined.select(*columns, F.when(F.col("_name").isNotNull(), F.col("asset_name")).alias("remapped_from"))
