@@ -86,19 +86,19 @@ class HourlyFromCandles:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed = changed.persist()
-        try:
-            store.write_batch(changed, self.candles_dir, batch_id)
-            touched = changed.select("asset_name", floor_time("timestamp", HOUR).alias("_hour")).distinct()
-            stored = store.read_all(spark, self.candles_dir, FINAL_CANDLE_SCHEMA).withColumn(
-                "_hour", floor_time("timestamp", HOUR)
-            )
-            relevant = stored.join(touched, ["asset_name", "_hour"], "left_semi")
-            current = store.latest(relevant, ("asset_name", "timestamp"), FINAL_CANDLE_SCHEMA.fieldNames())
-            hours = cd.candles_hourly(current).select(*HOURLY_SCHEMA.fieldNames())
-            store.write_batch(hours, self.hours_dir, batch_id)
-        finally:
-            changed.unpersist()
+        store.write_batch(changed, self.candles_dir, batch_id)
+        # The hours to rebuild come from the batch folder just written, so the micro-batch is computed once.
+        written = spark.read.schema(store.stored_schema(FINAL_CANDLE_SCHEMA)).parquet(
+            store.batch_path(self.candles_dir, batch_id)
+        )
+        touched = written.select("asset_name", floor_time("timestamp", HOUR).alias("_hour")).distinct()
+        stored = store.read_all(spark, self.candles_dir, FINAL_CANDLE_SCHEMA).withColumn(
+            "_hour", floor_time("timestamp", HOUR)
+        )
+        relevant = stored.join(touched, ["asset_name", "_hour"], "left_semi")
+        current = store.latest(relevant, ("asset_name", "timestamp"), FINAL_CANDLE_SCHEMA.fieldNames())
+        hours = cd.candles_hourly(current).select(*HOURLY_SCHEMA.fieldNames())
+        store.write_batch(hours, self.hours_dir, batch_id)
 
 
 def _start(stream: DataFrame, writer, checkpoint: str, name: str, settings: StreamSettings) -> StreamingQuery:
