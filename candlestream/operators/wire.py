@@ -104,7 +104,11 @@ def _read_varint(value: Column, size: Column, pos: Column) -> Column:
             .otherwise(F.struct(n.alias("n"), F.when(last, k + F.lit(1)).alias("width"), F.lit(False).alias("bad")))
         )
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(DECODE_GROUPS - 1)), init, step)
+    folded = F.aggregate(F.sequence(F.lit(0), F.lit(DECODE_GROUPS - 1)), init, step)
+    # Fast path: a length under 64 bytes is a one-byte varint, the common case, read without the fold.
+    first = _byte_at(value, pos)
+    one_byte = F.struct(first.cast("bigint").alias("n"), F.lit(1).alias("width"), F.lit(False).alias("bad"))
+    return F.when((pos < size) & (first < F.lit(128)), one_byte).otherwise(folded)
 
 
 def _let(value: Column, body) -> Column:
@@ -152,6 +156,21 @@ def _field_step(value: Column, size: Column):
     return step
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """The rows spread round-robin over all cores when the source gives fewer splits than there are cores.
+
+    Decoding costs far more per row than reading, so a source with few splits (a file written as one row group, a
+    topic with few partitions) would leave most cores idle. A source already split at least that finely is left as
+    it is, with no shuffle. Streaming frames are left alone; their micro-batches are spread inside the batch writer.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Adds the 13 wire strings and ``decode_error`` (NULL when the datum decodes) to rows with a BINARY ``value``.
 
@@ -159,7 +178,7 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     first error; bytes after the 13th field are ignored. The plan stays a single projection whatever the field
     count. Wire field names that the input already has are replaced.
     """
-    base = messages.drop(*[c for c in WIRE_FIELDS if c in messages.columns])
+    base = spread(messages.drop(*[c for c in WIRE_FIELDS if c in messages.columns]))
     value = F.col("value")
     size = F.octet_length(value).cast("bigint")
     init = F.struct(
@@ -168,7 +187,9 @@ def with_decoded(messages: DataFrame) -> DataFrame:
         F.array().cast("array<string>").alias("fields"),
     )
     folded = F.aggregate(F.sequence(F.lit(1), F.lit(len(WIRE_FIELDS))), init, _field_step(value, size))
-    staged = base.withColumn("_dec", folded)
+    # The fold is costly; producing it from a one-row generator keeps a later filter on the decoded fields from
+    # being pushed below it, which would substitute, and so evaluate, the fold a second time inside the filter.
+    staged = base.select("*", F.explode(F.array(folded)).alias("_dec"))
     error = F.coalesce(
         F.when(value.isNull(), F.lit("value is NULL")),
         F.when(F.octet_length(value) == F.lit(0), F.lit("value is empty")),
