@@ -94,7 +94,10 @@ def _read_varint(value: Column, size: Column, pos: Column) -> Column:
     def step(acc: Column, k: Column) -> Column:
         p = pos + k
         byte = _byte_at(value, p)
-        n = acc["n"].bitwiseOR(byte.bitwiseAND(F.lit(127)).cast("bigint") * _group_weights()[k])
+        # The tenth group can only carry bit 63; larger groups are flagged below, so only its low bit is weighed
+        # (weighing all seven bits would overflow a BIGINT).
+        group = F.when(k == F.lit(9), byte.bitwiseAND(F.lit(1))).otherwise(byte.bitwiseAND(F.lit(127)))
+        n = acc["n"].bitwiseOR(group.cast("bigint") * _group_weights()[k])
         last = F.when(k == F.lit(9), byte < F.lit(2)).otherwise(byte < F.lit(128))
         done = acc["width"].isNotNull() | acc["bad"]
         return (
