@@ -69,10 +69,10 @@ def _positive(c: Column) -> Column:
     return c.isNotNull() & (c > F.lit(0.0))
 
 
-def candle_returns(candles: DataFrame) -> DataFrame:
+def candle_returns(candles: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Return of each candle against the immediately preceding candle of the asset, whatever the gap."""
     w = _in_part()
-    chunked = chunk_with_halo(candles.select(KEY, ORDER, "close"), halo=1)
+    chunked = chunk_with_halo(candles.select(KEY, ORDER, "close"), halo=1, chunk_rows=chunk_rows)
     prev_close = F.lag("close").over(w)
     prev_time = F.lag(ORDER).over(w)
     out = chunked.select(KEY, ORDER, "close", prev_close.alias("prev_close"), prev_time.alias("_prev_time"), "_halo")
@@ -89,10 +89,10 @@ def candle_returns(candles: DataFrame) -> DataFrame:
     )
 
 
-def moving_average_close(candles: DataFrame, length: int = 20) -> DataFrame:
+def moving_average_close(candles: DataFrame, length: int = 20, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Mean of the non-NULL closes over each candle and the ``length - 1`` candles before it."""
     frame = _in_part().rowsBetween(-(length - 1), 0)
-    chunked = chunk_with_halo(candles.select(KEY, ORDER, "close"), halo=length - 1)
+    chunked = chunk_with_halo(candles.select(KEY, ORDER, "close"), halo=length - 1, chunk_rows=chunk_rows)
     return chunked.select(
         KEY,
         ORDER,
@@ -103,14 +103,14 @@ def moving_average_close(candles: DataFrame, length: int = 20) -> DataFrame:
     ).where(~F.col("_halo")).drop("_halo")
 
 
-def rolling_volatility(candles: DataFrame, length: int = 60) -> DataFrame:
+def rolling_volatility(candles: DataFrame, length: int = 60, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Sample standard deviation of the last ``length`` candle-to-candle log returns per asset.
 
     One chunking serves both steps: the halo of ``length`` candles covers the window and the return of its first row.
     """
     w = _in_part()
     frame = w.rowsBetween(-(length - 1), 0)
-    chunked = chunk_with_halo(candles.select(KEY, ORDER, "close"), halo=length)
+    chunked = chunk_with_halo(candles.select(KEY, ORDER, "close"), halo=length, chunk_rows=chunk_rows)
     prev_close = F.lag("close").over(w)
     ok = _positive(F.col("close")) & _positive(prev_close)
     log_return = F.when(ok, F.ln(F.col("close").cast("double") / prev_close.cast("double")))
@@ -134,10 +134,10 @@ def price_jumps(candles: DataFrame, threshold: float = 0.01) -> DataFrame:
     return out.where(keep).select(KEY, ORDER, "prev_close", "open", jump.alias("jump"))
 
 
-def missing_candles(candles: DataFrame) -> DataFrame:
+def missing_candles(candles: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Runs of minutes without a candle between two candles of the same asset."""
     w = _in_part()
-    chunked = chunk_with_halo(candles.select(KEY, ORDER), halo=1)
+    chunked = chunk_with_halo(candles.select(KEY, ORDER), halo=1, chunk_rows=chunk_rows)
     out = chunked.select(KEY, ORDER, F.lag(ORDER).over(w).alias("_prev"), "_halo").where(~F.col("_halo"))
     gap = F.unix_micros(ORDER) - F.unix_micros("_prev")
     return out.where(gap > F.lit(MINUTE * MICROS_PER_SECOND)).select(
