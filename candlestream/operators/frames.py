@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from candlestream.functions.text import MAX_EPOCH_MS, epoch_ms_text, time_text
 from candlestream.operators.joins import bounded_broadcast
+from candlestream.operators.partitions import spread
 
 MALFORMED = "malformed"
 IGNORED = "ignored"
@@ -61,7 +62,10 @@ def _is_number(kind: Column) -> Column:
 
 def parsed_frames(frames: DataFrame) -> DataFrame:
     """Frames with ``doc`` (the Variant, NULL when malformed) and ``valid``."""
-    return frames.withColumn("doc", parse_document(F.col("value"))).withColumn("valid", F.col("doc").isNotNull())
+    # Parsing is the costly step; producing the document from a one-row generator keeps later filters on it (valid,
+    # stage, outcome) from being pushed below the parse and substituting, so repeating, the parse inside the filter.
+    doc = F.explode(F.array(parse_document(F.col("value")))).alias("doc")
+    return spread(frames).select("*", doc).withColumn("valid", F.col("doc").isNotNull())
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:

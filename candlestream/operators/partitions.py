@@ -1,0 +1,21 @@
+"""Partitioning helpers for CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows spread round-robin over all cores when the source gives fewer splits than there are cores.
+
+    Parsing JSON frames and decoding Avro datums cost far more per row than reading them, so a source with few
+    splits (a file written as one row group, a topic with few partitions) would leave most cores idle. A source
+    already split at least that finely is left as it is, with no shuffle. Streaming frames are left alone; their
+    micro-batches reach this function inside the batch writers.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows

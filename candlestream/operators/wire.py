@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from candlestream.functions.casts import text_to_bool, text_to_float, text_to_int, text_to_timestamp
 from candlestream.functions.text import time_text
+from candlestream.operators.partitions import spread
 from candlestream.schema import MEASURE_FIELDS, TEXT_TIME_FORMAT, TIME_FIELDS, WIRE_FIELDS
 
 # A varint of a Spark string length (under 2^31 bytes, so 2L under 2^32) needs at most five 7-bit groups.
@@ -159,21 +160,6 @@ def _field_step(value: Column, size: Column):
     return step
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """The rows spread round-robin over all cores when the source gives fewer splits than there are cores.
-
-    Decoding costs far more per row than reading, so a source with few splits (a file written as one row group, a
-    topic with few partitions) would leave most cores idle. A source already split at least that finely is left as
-    it is, with no shuffle. Streaming frames are left alone; their micro-batches are spread inside the batch writer.
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
-
-
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Adds the 13 wire strings and ``decode_error`` (NULL when the datum decodes) to rows with a BINARY ``value``.
 
