@@ -274,18 +274,32 @@ def wire_roundtrip(records: DataFrame) -> DataFrame:
     )
 
 
+def _local_first_keys(n: int):
+    """Per partition, the ``n`` least distinct (msg_offset, msg_partition) keys, kept as a running set over batches."""
+
+    def run(batches):
+        import pandas as pd
+
+        best = pd.DataFrame({"msg_offset": pd.Series(dtype="int64"), "msg_partition": pd.Series(dtype="int32")})
+        for batch in batches:
+            both = pd.concat([best, batch[["msg_offset", "msg_partition"]]], ignore_index=True)
+            best = both.drop_duplicates().sort_values(["msg_offset", "msg_partition"]).head(n)
+        yield best
+
+    return run
+
+
 def first_messages(messages: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` distinct messages first in (msg_offset, msg_partition) order.
 
-    Only the keys are shuffled: they are de-duplicated map-side, the ``n`` least are taken, and that bounded set
-    is broadcast back against the messages to fetch their time and bytes.
+    The ``n`` least distinct keys overall are among the ``n`` least distinct keys of each partition, so every
+    partition reduces its keys to at most ``n`` in place and only those are shuffled and ranked; the bounded set is
+    broadcast back against the messages to fetch their time and bytes. Nothing grows with the topic but the scan.
     """
-    keys = (
-        messages.select("msg_offset", "msg_partition")
-        .distinct()
-        .orderBy("msg_offset", "msg_partition")
-        .limit(n)
+    local = messages.select("msg_offset", "msg_partition").mapInPandas(
+        _local_first_keys(n), "msg_offset BIGINT, msg_partition INT"
     )
+    keys = local.distinct().orderBy("msg_offset", "msg_partition").limit(n)
     picked = messages.join(F.broadcast(keys), ["msg_offset", "msg_partition"], "left_semi")
     return (
         distinct_messages(picked.select("msg_partition", "msg_offset", "broker_time", "value"))

@@ -91,11 +91,14 @@ class HourlyFromCandles:
         written = spark.read.schema(store.stored_schema(FINAL_CANDLE_SCHEMA)).parquet(
             store.batch_path(self.candles_dir, batch_id)
         )
-        touched = written.select("asset_name", floor_time("timestamp", HOUR).alias("_hour")).distinct()
+        # Joining on the storage bucket too lets dynamic partition pruning skip the buckets no changed candle is in.
+        touched = written.select(
+            store.PARTITION, "asset_name", floor_time("timestamp", HOUR).alias("_hour")
+        ).distinct()
         stored = store.read_all(spark, self.candles_dir, FINAL_CANDLE_SCHEMA).withColumn(
             "_hour", floor_time("timestamp", HOUR)
         )
-        relevant = stored.join(touched, ["asset_name", "_hour"], "left_semi")
+        relevant = stored.join(touched, [store.PARTITION, "asset_name", "_hour"], "left_semi")
         current = store.latest(relevant, ("asset_name", "timestamp"), FINAL_CANDLE_SCHEMA.fieldNames())
         hours = cd.candles_hourly(current).select(*HOURLY_SCHEMA.fieldNames())
         store.write_batch(hours, self.hours_dir, batch_id)

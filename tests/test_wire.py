@@ -133,3 +133,13 @@ def test_roundtrip_across_varint_widths(spark):
     encoded = wire.encode_records(_records_df(spark, recs))
     back = wire.decode_records(encoded.selectExpr("0 AS msg_partition", "0L AS msg_offset", "value")).collect()
     assert sorted(tuple(r[name] for name in WIRE_FIELDS) for r in back) == sorted(recs)
+
+
+def test_first_messages_are_the_least_distinct_keys(spark):
+    # Copies of the least keys sit in every partition, so a per-partition cut that kept copies would lose keys.
+    rows = [(p, off, None, python_datum(record(off))) for off in range(40) for p in (0, 1)]
+    rows += [(0, off, None, python_datum(record(off))) for off in range(5)] * 6
+    schema = "msg_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, value BINARY"
+    messages = spark.createDataFrame(rows, schema).repartition(4)
+    got = [(r["msg_offset"], r["msg_partition"]) for r in wire.first_messages(messages, 10).collect()]
+    assert got == sorted({(off, p) for p, off, _, _ in rows})[:10]
