@@ -61,7 +61,7 @@ def encodable(df: DataFrame) -> Column:
 
 def encode_records(records: DataFrame) -> DataFrame:
     """``id`` and the datum of every record whose 13 fields are all non-NULL."""
-    return records.where(encodable(records)).select(
+    return spread(records).where(encodable(records)).select(
         "id", encode_datum([F.col(c) for c in WIRE_FIELDS]).alias("value")
     )
 
