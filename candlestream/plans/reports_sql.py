@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report jobs whose result plain SQL can state.
+"""SQL statements (DuckDB dialect) of the report results that plain SQL can state.
 
 Each constant reads the table ``asset_updates`` registered as a view and returns the same rows and columns as the
 job of the same name in ``candlestream.plans.reports``. Tests run both and compare; the SQL is written for clarity,

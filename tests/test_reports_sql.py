@@ -1,8 +1,7 @@
-"""The report jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""The report jobs against SQL statements of their results, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
-import os
 
 import duckdb
 import pytest
@@ -35,9 +34,8 @@ def _duckdb(tables_dir: str, sql: str):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_report_matches_sql(spark, data_dir, scale, name):
-    tables_dir = f"{data_dir}/{scale}" if scale != "odd" else os.path.join(os.path.dirname(data_dir), "odd")
-    if scale == "odd" and not os.path.isdir(tables_dir):
-        tables_dir = f"{data_dir}/odd"
+    # "odd" is the small copy of the tables with NULLs, repeated rows and repeated keys.
+    tables_dir = f"{data_dir}/{scale}"
     if not os.path.exists(f"{tables_dir}/asset_updates.parquet"):
         pytest.skip(f"no asset_updates in {tables_dir}")
     actual = getattr(reports, name)(spark, tables_dir).toPandas()
