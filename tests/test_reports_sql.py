@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 
 import duckdb
 import pytest
