@@ -98,6 +98,75 @@ FROM (
 ) WHERE rn = 1
 """
 
+
+def _hour(col: str) -> str:
+    return f'to_timestamp((epoch_us({col}) // 3600000000) * 3600)'
+
+
+TRADING_ACTIVITY_SQL = f"""
+WITH fc AS ({FINAL_CANDLES_SQL}),
+u AS (
+  SELECT asset_name, {_hour('"timestamp"')} AS bucket, count(*) AS updates, count(DISTINCT "timestamp") AS candles,
+         count(DISTINCT "timestamp") FILTER (WHERE is_closed) AS closed_candles
+  FROM asset_updates WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+),
+t AS (SELECT asset_name, {_hour('"timestamp"')} AS bucket, coalesce(sum(trades), 0)::BIGINT AS trades FROM fc GROUP BY 1, 2)
+SELECT u.asset_name, u.bucket, u.updates, u.candles, u.closed_candles, t.trades
+FROM u JOIN t ON u.asset_name = t.asset_name AND u.bucket = t.bucket
+"""
+
+VWAP_HOURLY_SQL = f"""
+WITH fc AS ({FINAL_CANDLES_SQL}),
+s AS (
+  SELECT asset_name, {_hour('"timestamp"')} AS bucket,
+         sum(volume::DOUBLE) FILTER (WHERE volume IS NOT NULL AND quote_volume IS NOT NULL) AS volume,
+         sum(quote_volume::DOUBLE) FILTER (WHERE volume IS NOT NULL AND quote_volume IS NOT NULL) AS quote_volume,
+         count(*) FILTER (WHERE volume IS NOT NULL AND quote_volume IS NOT NULL) AS candles
+  FROM fc GROUP BY 1, 2
+)
+SELECT asset_name, bucket, volume, quote_volume, CASE WHEN volume <> 0 THEN quote_volume / volume END AS vwap, candles
+FROM s
+"""
+
+CANDLE_UPDATE_COUNTS_SQL = """
+WITH c AS (
+  SELECT asset_name, "timestamp", count(*) AS n, bool_or(coalesce(is_closed, false)) AS closed
+  FROM asset_updates WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+)
+SELECT asset_name, count(*) AS candles, sum(n)::BIGINT AS updates, max(n) AS max_updates,
+       sum(n)::DOUBLE / count(*) AS avg_updates, count(*) FILTER (WHERE closed) AS closed_candles,
+       count(*) - count(*) FILTER (WHERE closed) AS never_closed
+FROM c GROUP BY asset_name
+"""
+
+# Each final candle against the previous final candle of its asset, whatever the gap.
+CANDLE_RETURNS_SQL = f"""
+WITH fc AS ({FINAL_CANDLES_SQL}),
+l AS (
+  SELECT asset_name, "timestamp", close, lag(close) OVER w AS prev_close, lag("timestamp") OVER w AS prev_time
+  FROM fc WINDOW w AS (PARTITION BY asset_name ORDER BY "timestamp")
+)
+SELECT asset_name, "timestamp", close, prev_close,
+       CASE WHEN close > 0 AND prev_close > 0 THEN close::DOUBLE / prev_close::DOUBLE - 1 END AS simple_return,
+       CASE WHEN close > 0 AND prev_close > 0 THEN ln(close::DOUBLE / prev_close::DOUBLE) END AS log_return,
+       ((epoch_us("timestamp") - epoch_us(prev_time)) // 60000000)::BIGINT AS gap_minutes
+FROM l
+"""
+
+MOVING_AVERAGE_CLOSE_SQL = f"""
+WITH fc AS ({FINAL_CANDLES_SQL})
+SELECT asset_name, "timestamp", close, avg(close::DOUBLE) OVER w AS sma_20, (count(close) OVER w)::INT AS n
+FROM fc WINDOW w AS (PARTITION BY asset_name ORDER BY "timestamp" ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH r AS ({CANDLE_RETURNS_SQL})
+SELECT asset_name, "timestamp",
+       CASE WHEN count(log_return) OVER w >= 2 THEN stddev_samp(log_return) OVER w END AS vol_60,
+       (count(log_return) OVER w)::INT AS n
+FROM r WINDOW w AS (PARTITION BY asset_name ORDER BY "timestamp" ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+"""
+
 REPORT_SQL = {
     "final_candles": FINAL_CANDLES_SQL,
     "closed_candles": CLOSED_CANDLES_SQL,
@@ -109,4 +178,10 @@ REPORT_SQL = {
     "latest_price": LATEST_PRICE_SQL,
     "asset_distribution": ASSET_DISTRIBUTION_SQL,
     "dedup_updates": DEDUP_UPDATES_SQL,
+    "trading_activity": TRADING_ACTIVITY_SQL,
+    "vwap_hourly": VWAP_HOURLY_SQL,
+    "candle_update_counts": CANDLE_UPDATE_COUNTS_SQL,
+    "candle_returns": CANDLE_RETURNS_SQL,
+    "moving_average_close": MOVING_AVERAGE_CLOSE_SQL,
+    "rolling_volatility": ROLLING_VOLATILITY_SQL,
 }

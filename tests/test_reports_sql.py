@@ -22,6 +22,12 @@ KEYS = {
     "latest_price": ["asset_name"],
     "asset_distribution": ["asset_name"],
     "dedup_updates": ["id"],
+    "trading_activity": ["asset_name", "bucket"],
+    "vwap_hourly": ["asset_name", "bucket"],
+    "candle_update_counts": ["asset_name"],
+    "candle_returns": ["asset_name", "timestamp"],
+    "moving_average_close": ["asset_name", "timestamp"],
+    "rolling_volatility": ["asset_name", "timestamp"],
 }
 
 
