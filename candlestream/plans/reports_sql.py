@@ -167,6 +167,64 @@ SELECT asset_name, "timestamp",
 FROM r WINDOW w AS (PARTITION BY asset_name ORDER BY "timestamp" ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
 """
 
+# Updates collected more than an hour after their candle closed.
+LATE_UPDATES_SQL = """
+SELECT id, asset_name, "timestamp", close_time, collected_at,
+       ((epoch_us(collected_at) - epoch_us(close_time)) // 1000000)::BIGINT AS delay_seconds
+FROM asset_updates
+WHERE collected_at IS NOT NULL AND close_time IS NOT NULL
+  AND epoch_us(collected_at) > epoch_us(close_time) + 3600000000
+"""
+
+DUPLICATE_UPDATES_SQL = """
+SELECT id, group_first_id, copies
+FROM (
+  SELECT id, min(id) OVER g AS group_first_id, count(*) OVER g AS copies
+  FROM asset_updates
+  WINDOW g AS (PARTITION BY asset_name, open, high, low, close, volume, quote_volume, trades, is_closed, "timestamp",
+                            close_time, collected_at)
+) WHERE copies >= 2
+"""
+
+PRICE_JUMPS_SQL = f"""
+WITH fc AS ({FINAL_CANDLES_SQL}),
+l AS (SELECT asset_name, "timestamp", open, lag(close) OVER (PARTITION BY asset_name ORDER BY "timestamp") AS prev_close
+      FROM fc)
+SELECT asset_name, "timestamp", prev_close, open, open::DOUBLE / prev_close::DOUBLE - 1 AS jump
+FROM l
+WHERE open IS NOT NULL AND prev_close IS NOT NULL AND prev_close > 0
+  AND abs(open::DOUBLE / prev_close::DOUBLE - 1) > 0.01
+"""
+
+MISSING_CANDLES_SQL = f"""
+WITH fc AS ({FINAL_CANDLES_SQL}),
+l AS (SELECT asset_name, "timestamp" AS t, lag("timestamp") OVER (PARTITION BY asset_name ORDER BY "timestamp") AS p
+      FROM fc)
+SELECT asset_name, p + INTERVAL 60 SECOND AS gap_start, t - INTERVAL 60 SECOND AS gap_end,
+       ((epoch_us(t) - epoch_us(p)) // 60000000 - 1)::BIGINT AS missing
+FROM l
+WHERE epoch_us(t) - epoch_us(p) > 60000000
+"""
+
+TOP_MOVERS_DAILY_SQL = f"""
+WITH d AS ({CANDLES_DAILY_SQL}),
+r AS (SELECT bucket AS day, asset_name, close::DOUBLE / open::DOUBLE - 1 AS daily_return
+      FROM d WHERE close IS NOT NULL AND open IS NOT NULL AND open <> 0)
+SELECT day, rank, asset_name, daily_return
+FROM (SELECT *, (row_number() OVER (PARTITION BY day ORDER BY daily_return DESC, asset_name ASC))::INTEGER AS rank
+      FROM r)
+WHERE rank <= 5
+"""
+
+TOP_VOLUME_DAILY_SQL = f"""
+WITH d AS ({CANDLES_DAILY_SQL})
+SELECT day, rank, asset_name, quote_volume
+FROM (SELECT bucket AS day, asset_name, quote_volume,
+             (row_number() OVER (PARTITION BY bucket ORDER BY quote_volume DESC, asset_name ASC))::INTEGER AS rank
+      FROM d WHERE quote_volume IS NOT NULL)
+WHERE rank <= 10
+"""
+
 REPORT_SQL = {
     "final_candles": FINAL_CANDLES_SQL,
     "closed_candles": CLOSED_CANDLES_SQL,
@@ -184,4 +242,10 @@ REPORT_SQL = {
     "candle_returns": CANDLE_RETURNS_SQL,
     "moving_average_close": MOVING_AVERAGE_CLOSE_SQL,
     "rolling_volatility": ROLLING_VOLATILITY_SQL,
+    "late_updates": LATE_UPDATES_SQL,
+    "duplicate_updates": DUPLICATE_UPDATES_SQL,
+    "price_jumps": PRICE_JUMPS_SQL,
+    "missing_candles": MISSING_CANDLES_SQL,
+    "top_movers_daily": TOP_MOVERS_DAILY_SQL,
+    "top_volume_daily": TOP_VOLUME_DAILY_SQL,
 }

@@ -28,6 +28,12 @@ KEYS = {
     "candle_returns": ["asset_name", "timestamp"],
     "moving_average_close": ["asset_name", "timestamp"],
     "rolling_volatility": ["asset_name", "timestamp"],
+    "late_updates": ["id"],
+    "duplicate_updates": ["id"],
+    "price_jumps": ["asset_name", "timestamp"],
+    "missing_candles": ["asset_name", "gap_start"],
+    "top_movers_daily": ["day", "rank"],
+    "top_volume_daily": ["day", "rank"],
 }
 
 
