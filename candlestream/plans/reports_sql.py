@@ -225,6 +225,62 @@ FROM (SELECT bucket AS day, asset_name, quote_volume,
 WHERE rank <= 10
 """
 
+# The priced update of greatest recency over all assets.
+LATEST_ROW_SQL = """
+SELECT id, asset_name, close AS asset_price, collected_at
+FROM asset_updates
+WHERE close IS NOT NULL
+ORDER BY "timestamp" DESC NULLS LAST, is_closed DESC NULLS LAST, trades DESC NULLS LAST,
+         collected_at DESC NULLS LAST, id DESC NULLS LAST
+LIMIT 1
+"""
+
+# Assets whose last collected update is more than 15 minutes older than the newest one in the table.
+STALE_ASSETS_SQL = """
+WITH now AS (SELECT max(collected_at) AS t FROM asset_updates),
+last AS (SELECT asset_name, max(collected_at) AS last_collected_at FROM asset_updates
+         WHERE collected_at IS NOT NULL GROUP BY asset_name)
+SELECT asset_name, last_collected_at,
+       ((epoch_us(now.t) - epoch_us(last_collected_at)) // 60000000)::BIGINT AS minutes_stale
+FROM last, now
+WHERE epoch_us(last_collected_at) < epoch_us(now.t) - 900000000
+"""
+
+INGEST_THROUGHPUT_SQL = """
+SELECT to_timestamp((epoch_us(consumed_at) // 60000000) * 60) AS minute,
+       count(*) AS updates, count(DISTINCT asset_name) AS assets,
+       count(*) FILTER (WHERE epoch_us(collected_at) < epoch_us(consumed_at) - 3600000000) AS late
+FROM asset_updates
+GROUP BY 1
+"""
+
+# One row per update and broken rule. DuckDB orders NaN above every number, so each comparison first rules NaN out.
+CANDLE_SANITY_CHECK_SQL = """
+WITH u AS (SELECT * FROM asset_updates),
+rules AS (
+  SELECT id, asset_name, 'missing_price' AS rule FROM u WHERE close IS NULL OR "timestamp" IS NULL
+  UNION ALL
+  SELECT id, asset_name, 'range' FROM u
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND ((NOT isnan(low) AND NOT isnan(high) AND low > high)
+      OR (NOT isnan(low) AND NOT isnan(open) AND open < low)
+      OR (NOT isnan(open) AND NOT isnan(high) AND open > high)
+      OR (NOT isnan(low) AND NOT isnan(close) AND close < low)
+      OR (NOT isnan(close) AND NOT isnan(high) AND close > high))
+  UNION ALL
+  SELECT id, asset_name, 'negative' FROM u
+  WHERE (NOT isnan(volume) AND volume < 0) OR (NOT isnan(quote_volume) AND quote_volume < 0) OR trades < 0
+  UNION ALL
+  SELECT id, asset_name, 'close_time' FROM u
+  WHERE close_time IS NOT NULL AND "timestamp" IS NOT NULL AND epoch_us(close_time) <> epoch_us("timestamp") + 59000000
+  UNION ALL
+  SELECT id, asset_name, 'late' FROM u
+  WHERE collected_at IS NOT NULL AND close_time IS NOT NULL
+    AND epoch_us(collected_at) > epoch_us(close_time) + 3600000000
+)
+SELECT id, rule, asset_name FROM rules
+"""
+
 REPORT_SQL = {
     "final_candles": FINAL_CANDLES_SQL,
     "closed_candles": CLOSED_CANDLES_SQL,
@@ -248,4 +304,8 @@ REPORT_SQL = {
     "missing_candles": MISSING_CANDLES_SQL,
     "top_movers_daily": TOP_MOVERS_DAILY_SQL,
     "top_volume_daily": TOP_VOLUME_DAILY_SQL,
+    "latest_row": LATEST_ROW_SQL,
+    "stale_assets": STALE_ASSETS_SQL,
+    "ingest_throughput": INGEST_THROUGHPUT_SQL,
+    "candle_sanity_check": CANDLE_SANITY_CHECK_SQL,
 }

@@ -34,6 +34,10 @@ KEYS = {
     "missing_candles": ["asset_name", "gap_start"],
     "top_movers_daily": ["day", "rank"],
     "top_volume_daily": ["day", "rank"],
+    "latest_row": ["id"],
+    "stale_assets": ["asset_name"],
+    "ingest_throughput": ["minute"],
+    "candle_sanity_check": ["id", "rule", "asset_name"],
 }
 
 
