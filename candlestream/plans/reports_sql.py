@@ -281,6 +281,35 @@ rules AS (
 SELECT id, rule, asset_name FROM rules
 """
 
+ASSET_LOOKUP_SQL = """
+SELECT * FROM asset_updates WHERE asset_name = 'bitcoin'
+"""
+
+# Times as UTC text 'yyyy-MM-dd HH:mm:ss' with fractions of a second cut.
+TEXT_TIME_LAYOUT_SQL = """
+SELECT id, asset_name, open, high, low, close, volume, quote_volume, trades, is_closed,
+       strftime("timestamp"::TIMESTAMP, '%Y-%m-%d %H:%M:%S') AS "timestamp",
+       strftime(close_time::TIMESTAMP, '%Y-%m-%d %H:%M:%S') AS close_time,
+       strftime(collected_at::TIMESTAMP, '%Y-%m-%d %H:%M:%S') AS collected_at,
+       strftime(consumed_at::TIMESTAMP, '%Y-%m-%d %H:%M:%S') AS consumed_at
+FROM asset_updates
+"""
+
+SAMPLE_OHLC_SQL = """
+SELECT id, asset_name, open, high, low, close FROM asset_updates ORDER BY id LIMIT 5
+"""
+
+SAMPLE_ROWS_SQL = """
+SELECT * FROM asset_updates ORDER BY id LIMIT 10
+"""
+
+# The price series over the hour up to the newest collected_at, both ends included.
+RECENT_PRICES_SQL = """
+SELECT id, asset_name, close AS asset_price, collected_at
+FROM asset_updates, (SELECT max(collected_at) AS t FROM asset_updates) now
+WHERE epoch_us(collected_at) BETWEEN epoch_us(now.t) - 3600000000 AND epoch_us(now.t)
+"""
+
 REPORT_SQL = {
     "final_candles": FINAL_CANDLES_SQL,
     "closed_candles": CLOSED_CANDLES_SQL,
@@ -308,4 +337,9 @@ REPORT_SQL = {
     "stale_assets": STALE_ASSETS_SQL,
     "ingest_throughput": INGEST_THROUGHPUT_SQL,
     "candle_sanity_check": CANDLE_SANITY_CHECK_SQL,
+    "asset_lookup": ASSET_LOOKUP_SQL,
+    "text_time_layout": TEXT_TIME_LAYOUT_SQL,
+    "sample_ohlc": SAMPLE_OHLC_SQL,
+    "sample_rows": SAMPLE_ROWS_SQL,
+    "recent_prices": RECENT_PRICES_SQL,
 }

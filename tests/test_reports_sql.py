@@ -38,6 +38,11 @@ KEYS = {
     "stale_assets": ["asset_name"],
     "ingest_throughput": ["minute"],
     "candle_sanity_check": ["id", "rule", "asset_name"],
+    "asset_lookup": ["id", "collected_at", "consumed_at"],
+    "text_time_layout": ["id", "collected_at", "consumed_at"],
+    "sample_ohlc": ["id"],
+    "sample_rows": ["id", "collected_at", "consumed_at"],
+    "recent_prices": ["id", "collected_at"],
 }
 
 
