@@ -310,6 +310,55 @@ FROM asset_updates, (SELECT max(collected_at) AS t FROM asset_updates) now
 WHERE epoch_us(collected_at) BETWEEN epoch_us(now.t) - 3600000000 AND epoch_us(now.t)
 """
 
+# 24-hour ticker as of the newest collected_at: prices by recency, range of closes and volume of final candles.
+PRICE_CHANGE_24H_SQL = f"""
+WITH now AS (SELECT max(collected_at) AS t FROM asset_updates),
+u AS (SELECT a.*, epoch_us(a.collected_at) AS c_us, epoch_us(now.t) AS now_us
+      FROM asset_updates a, now WHERE a.close IS NOT NULL),
+ranked AS (
+  SELECT asset_name, close, c_us, now_us,
+         row_number() OVER (PARTITION BY asset_name, c_us <= now_us
+                            ORDER BY "timestamp" DESC NULLS LAST, is_closed DESC NULLS LAST, trades DESC NULLS LAST,
+                                     collected_at DESC NULLS LAST, id DESC NULLS LAST) AS rn_now,
+         row_number() OVER (PARTITION BY asset_name, c_us <= now_us - 86400000000
+                            ORDER BY "timestamp" DESC NULLS LAST, is_closed DESC NULLS LAST, trades DESC NULLS LAST,
+                                     collected_at DESC NULLS LAST, id DESC NULLS LAST) AS rn_day
+  FROM u
+),
+last AS (SELECT asset_name, close AS last_price FROM ranked WHERE c_us <= now_us AND rn_now = 1),
+opening AS (SELECT asset_name, close AS open_price FROM ranked WHERE c_us <= now_us - 86400000000 AND rn_day = 1),
+rng AS (SELECT asset_name, max(close) AS high_24h, min(close) AS low_24h FROM u
+        WHERE c_us > now_us - 86400000000 AND c_us <= now_us GROUP BY asset_name),
+fc AS ({FINAL_CANDLES_SQL}),
+vol AS (SELECT asset_name, sum(volume::DOUBLE) AS volume_24h FROM fc, now
+        WHERE epoch_us("timestamp") > epoch_us(now.t) - 86400000000 AND epoch_us("timestamp") <= epoch_us(now.t)
+        GROUP BY asset_name)
+SELECT last.asset_name, last_price, open_price,
+       CASE WHEN open_price IS NULL OR open_price = 0 THEN NULL
+            ELSE 100 * (last_price::DOUBLE / open_price::DOUBLE - 1) END AS change_pct,
+       high_24h, low_24h, volume_24h
+FROM last LEFT JOIN opening USING (asset_name) LEFT JOIN rng USING (asset_name) LEFT JOIN vol USING (asset_name)
+"""
+
+# Every minute of each asset's span of final candles; missing minutes repeat the last known close.
+FILLED_MINUTE_CANDLES_SQL = f"""
+WITH fc AS ({FINAL_CANDLES_SQL}),
+l AS (
+  SELECT asset_name, "timestamp", open, high, low, close, volume, trades,
+         last_value(close IGNORE NULLS) OVER (PARTITION BY asset_name ORDER BY "timestamp"
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS known,
+         lead("timestamp") OVER (PARTITION BY asset_name ORDER BY "timestamp") AS nxt
+  FROM fc
+)
+SELECT asset_name, "timestamp"::TIMESTAMP AS minute, open, high, low, close, volume, trades, false AS is_filled FROM l
+UNION ALL
+SELECT asset_name, m AS minute, known, known, known, known, 0::FLOAT, 0::INTEGER, true
+FROM (SELECT asset_name, known,
+             unnest(generate_series("timestamp"::TIMESTAMP + INTERVAL 60 SECOND, nxt::TIMESTAMP - INTERVAL 60 SECOND,
+                                    INTERVAL 60 SECOND)) AS m
+      FROM l WHERE epoch_us(nxt) - epoch_us("timestamp") > 60000000)
+"""
+
 REPORT_SQL = {
     "final_candles": FINAL_CANDLES_SQL,
     "closed_candles": CLOSED_CANDLES_SQL,
@@ -342,4 +391,6 @@ REPORT_SQL = {
     "sample_ohlc": SAMPLE_OHLC_SQL,
     "sample_rows": SAMPLE_ROWS_SQL,
     "recent_prices": RECENT_PRICES_SQL,
+    "price_change_24h": PRICE_CHANGE_24H_SQL,
+    "filled_minute_candles": FILLED_MINUTE_CANDLES_SQL,
 }

@@ -76,7 +76,8 @@ ROWS = [
 ]
 
 NAMES = ["candle_sanity_check", "duplicate_updates", "late_updates", "final_candles", "price_jumps", "missing_candles",
-         "latest_row", "stale_assets", "ingest_throughput", "candle_update_counts"]
+         "latest_row", "stale_assets", "ingest_throughput", "candle_update_counts", "price_change_24h",
+         "filled_minute_candles"]
 
 KEYS = {
     "candle_sanity_check": ["id", "rule", "asset_name"],
@@ -89,6 +90,8 @@ KEYS = {
     "stale_assets": ["asset_name"],
     "ingest_throughput": ["minute"],
     "candle_update_counts": ["asset_name"],
+    "price_change_24h": ["asset_name"],
+    "filled_minute_candles": ["asset_name", "minute"],
 }
 
 

@@ -43,6 +43,8 @@ KEYS = {
     "sample_ohlc": ["id"],
     "sample_rows": ["id", "collected_at", "consumed_at"],
     "recent_prices": ["id", "collected_at"],
+    "price_change_24h": ["asset_name"],
+    "filled_minute_candles": ["asset_name", "minute"],
 }
 
 
