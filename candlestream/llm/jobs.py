@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, length_buckets, quality_rules, simhash_dedup
+from ..session import new_run_folder
+from . import byte_bpe, exact_dedup, language_id, length_buckets, quality_rules, simhash_dedup, token_files
 from .rows import free_name
 
+#: The id that ends every document in token files.
+END_ID = 2
+
 #: A text's parts that a byte-level tokenizer never merges across; their number measures a text's length.
 TEXT_PARTS = r"'(?:[st]|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -95,3 +99,21 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def in_length_buckets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as packed sequences."""
     return packed(docs)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of all documents' byte-pair ids, and of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks()
+    found = byte_bpe.decode(byte_bpe.encode(documents(spark, tables_dir), ranks), ranks)
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_files_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents' ids to Arrow files and reads back each document's place, length and checksum."""
+    folder = new_run_folder(spark, "tokens")
+    token_files.write_tokens(documents(spark, tables_dir), folder, token_files.read_tokenizer(), END_ID)
+    found = token_files.read_tokens(spark, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
