@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
-from . import byte_bpe, exact_dedup, language_id, length_buckets, quality_rules, simhash_dedup, token_files
+from . import byte_bpe, exact_dedup, language_id, length_buckets, quality_classifier
+from . import quality_rules, simhash_dedup, token_files
 from .rows import free_name
 
 #: The id that ends every document in token files.
@@ -117,3 +118,18 @@ def token_files_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_tokens(documents(spark, tables_dir), folder, token_files.read_tokenizer(), END_ID)
     found = token_files.read_tokens(spark, folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is a good one, by the votes of its nearest labelled neighbours."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(F.col("quality").isin(0, 1) & (fold(5) != 0))
+    shares = labels.agg(F.avg(1 - F.col("quality")), F.avg("quality")).first()
+    sample = quality_classifier.labelled_sample(labels, "doc_id", "quality")
+    chosen = (
+        docs.join(F.broadcast(sample), F.col("doc_id") == F.col("sample_id"))  # at most NEIGHBOURS_PER_LABEL a label
+        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").orderBy("doc_id").toArrow()
+    )
+    near = quality_classifier.fit_neighbours(chosen["text"].to_pylist(), chosen["label"].to_pylist(), tuple(shares))
+    found = quality_classifier.with_quality_score(docs, near, keep=["doc_id"])
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "quality.*")
