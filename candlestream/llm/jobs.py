@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
-from . import byte_bpe, exact_dedup, language_id, length_buckets, quality_classifier
+from . import byte_bpe, exact_dedup, html_text, language_id, length_buckets, quality_classifier
 from . import quality_rules, simhash_dedup, token_files
 from .rows import free_name
 
@@ -133,3 +133,9 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     near = quality_classifier.fit_neighbours(chosen["text"].to_pylist(), chosen["label"].to_pylist(), tuple(shares))
     found = quality_classifier.with_quality_score(docs, near, keep=["doc_id"])
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "quality.*")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    return html_text.with_main_text(pages, keep=["page_id", "url"]).select("page_id", "url", "main.*")
