@@ -31,8 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LONG_WORD = 64
 ROUND_STEPS = 100
-BLOCK_BYTES = 4 << 20
-DECODE_TOKENS = 1 << 20
+BLOCK_BYTES = 2 << 20
+DECODE_TOKENS = 1 << 18
 
 #: A row's spot is its word's number times 2**32 plus the token's place in the word.
 MERGE_WORDS_SQL = """
@@ -107,12 +107,29 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
         return file.read()
 
 
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    rows = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in rows}
+
+
+def connected() -> duckdb.DuckDBPyConnection:
+    db = duckdb.connect()
+    db.execute("SET threads = 1")
+    db.execute("SET memory_limit = '250MB'")
+    return db
+
+
+def load(db: duckdb.DuckDBPyConnection, name: str, **columns) -> None:
+    db.register("loaded", pa.table(columns))
+    db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM loaded")
+    db.unregister("loaded")
+
+
 class Merger:
-    """One task's DuckDB connection with the vocabulary and the merge table, made from a rank file."""
+    """One worker's DuckDB connection with the merge table, made from a rank file."""
 
     def __init__(self, rank_file: bytes) -> None:
-        rows = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
+        self.ranks = token_ranks(rank_file)
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         self.words = regex.compile(PATTERN)
         self.known: dict[bytes, bytes] = {}
@@ -126,17 +143,8 @@ class Merger:
         early = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
         early[left[merged < left]] = True
         early[right[merged < right]] = True
-        self.db = duckdb.connect()
-        self.db.execute("SET threads = 1")
-        self.db.execute("SET memory_limit = '300MB'")
-        self.load("merges", left_id=left, right_id=right, merged_id=merged, early=early[merged])
-        self.load("vocabulary", id=np.array(list(self.ranks.values()), dtype=np.int32),
-                  piece=[token.hex() for token in self.ranks])
-
-    def load(self, name: str, **columns) -> None:
-        self.db.register("loaded", pa.table(columns))
-        self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM loaded")
-        self.db.unregister("loaded")
+        self.db = connected()
+        load(self.db, "merges", left_id=left, right_id=right, merged_id=merged, early=early[merged])
 
     def query(self, sql: str, **parameters) -> list[np.ndarray]:
         found = self.db.execute(sql, parameters or None).fetchnumpy()
@@ -151,12 +159,12 @@ class Merger:
         place = np.arange(len(number)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         spot, ids = (number << 32) | place, self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8)]
         if lengths.max() <= LONG_WORD:
-            self.load("tokens", spot=spot, id=ids)
+            load(self.db, "tokens", spot=spot, id=ids)
             spot, ids = self.query(MERGE_WORDS_SQL)
         else:
             done_spots, done_ids = [], []
             while len(spot):
-                self.load("tokens", spot=spot, id=ids)
+                load(self.db, "tokens", spot=spot, id=ids)
                 spot, ids, step = self.query(MERGE_LONG_WORDS_SQL, steps=ROUND_STEPS)
                 done_spots.append(spot[step < ROUND_STEPS])
                 done_ids.append(ids[step < ROUND_STEPS])
@@ -179,6 +187,15 @@ class Merger:
             self.known.update(zip(some, (ids.tobytes() for ids in self.merge(some))))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
+
+class Decoder:
+    """One worker's DuckDB connection with the bytes of every id."""
+
+    def __init__(self, rank_file: bytes) -> None:
+        ranks = token_ranks(rank_file)
+        self.db = connected()
+        load(self.db, "vocabulary", id=np.array(list(ranks.values()), dtype=np.int32), piece=[x.hex() for x in ranks])
+
     def decode(self, lists: pa.ListArray) -> list[bytes]:
         """The bytes of every list of ids."""
         ends = lists.offsets.to_numpy()
@@ -187,7 +204,7 @@ class Merger:
         row = np.repeat(np.arange(len(lengths)), lengths)
         decoded = [b""] * len(lengths)
         if len(ids):
-            self.load("tokens", row=row, place=np.arange(len(ids)), id=ids)
+            load(self.db, "tokens", row=row, place=np.arange(len(ids)), id=ids)
             for at, text in zip(np.flatnonzero(lengths), self.db.execute(DECODE_SQL).fetchall()):
                 decoded[at] = bytes.fromhex(text[0])
         return decoded
@@ -199,6 +216,11 @@ def merger(rank_file: bytes) -> Merger:
     return Merger(rank_file)
 
 
+@lru_cache(maxsize=1)
+def decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
+
+
 def encode(
     docs: DataFrame, rank_file: bytes, row_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -230,7 +252,7 @@ def decode(encoded: DataFrame, rank_file: bytes, ids: str = "ids") -> DataFrame:
             while first < batch.num_rows:
                 stop = max(first + 1, int(np.searchsorted(ends, ends[first] + DECODE_TOKENS, side="right")) - 1)
                 part = batch.slice(first, stop - first)
-                found = merger(table.value).decode(part.column(at))
+                found = decoder(table.value).decode(part.column(at))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())],
                                                  names=[*batch.schema.names, "decoded"])
                 first = stop

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Pieces that a worker remembers; the memory starts anew beyond it, which changes speed but no result.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
 
