@@ -51,6 +51,8 @@ def ngram_buckets(hashes: np.ndarray, words: Words, buckets: int) -> tuple[np.nd
 
 def repeated_lines(block: Block, words: Words) -> np.ndarray:
     """Lines with a word that equal an earlier line of the same text, counted per text."""
+    if not len(words.starts):
+        return np.zeros(block.rows, dtype=np.int64)
     breaks = np.flatnonzero(block.data == 0x0A)
     starts = np.unique(np.concatenate([block.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(block.data)]
