@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 FLOAT_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])\s*$"
 # Integer text with an optional fraction that is cut: '12.7' reads as 12.
 INT_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
-# Dates, date-times with a space, or ISO date-times with T, an optional fraction and an optional offset.
+# A date, a date-time with a space, or an ISO date-time with T, an optional fraction and an optional offset.
 TIME_TEXT = (
-    r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\s*$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"|T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 )
 
 
@@ -45,4 +46,4 @@ def text_to_bool(c: Column | str) -> Column:
 def text_to_timestamp(c: Column | str) -> Column:
     """Date or date-time text read in the session zone (UTC), an offset applied; impossible dates give NULL."""
     c = _col(c)
-    return F.when(c.rlike(TIME_TEXT), F.try_to_timestamp(F.trim(c)))
+    return F.when(c.rlike(TIME_TEXT), F.try_to_timestamp(c))

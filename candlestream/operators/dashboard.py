@@ -31,10 +31,15 @@ def price_series(updates: DataFrame) -> DataFrame:
 
 
 def recent_prices(updates: DataFrame, now: Column | None = None, span_seconds: int = HOUR) -> DataFrame:
-    """The price series within ``[now - span, now]``; ``now`` defaults to the latest collection time."""
-    now = latest_collected(updates) if now is None else now
-    in_range = F.col("collected_at").between(_minus(now, span_seconds), now)
-    return price_series(updates).where(in_range)
+    """The price series within ``[now - span, now]``; ``now`` defaults to the latest collection time.
+
+    The default range has no end to check, and its start is one value before the scan begins, so that it reaches the
+    file reader as a filter.
+    """
+    if now is None:
+        start = updates.agg(_minus(F.max("collected_at"), span_seconds)).scalar()
+        return price_series(updates).where(F.col("collected_at") >= start)
+    return price_series(updates).where(F.col("collected_at").between(_minus(now, span_seconds), now))
 
 
 def latest_price(updates: DataFrame) -> DataFrame:
@@ -52,14 +57,16 @@ def latest_price(updates: DataFrame) -> DataFrame:
 
 
 def exact_float_total(values: DataFrame, col: str) -> Column:
-    """Sum of a FLOAT column without rounding error, as a DOUBLE scalar subquery.
+    """Scalar subquery of a FLOAT column's greatest absolute value ``scale`` and its sum in units of that, ``total``.
 
-    Finite values are added as decimals; NaN and infinities give the IEEE result of the exact sum.
+    Finite values are divided by the greatest one and added as decimals, so neither tiny nor huge values are lost; NaN
+    and infinities give the IEEE result of the exact sum, with a scale of 1.
     """
-    c = F.col(col)
+    c = F.col(col).cast("double")
     finite = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    scale = values.agg(F.max(F.abs(finite))).scalar()
     totals = values.agg(
-        F.try_sum(finite.cast("decimal(38,18)")).alias("s"),
+        F.sum(F.when(scale > 0, finite / scale).cast("decimal(28,18)")).alias("s"),
         F.count_if(F.isnan(c)).alias("nan"),
         F.count_if(c == F.lit(float("inf"))).alias("pos"),
         F.count_if(c == F.lit(float("-inf"))).alias("neg"),
@@ -70,14 +77,15 @@ def exact_float_total(values: DataFrame, col: str) -> Column:
         .when(F.col("neg") > 0, F.lit(float("-inf")))
         .otherwise(F.col("s").cast("double"))
     )
-    return totals.select(total).scalar()
+    return totals.select(F.struct(scale.alias("scale"), total.alias("total"))).scalar()
 
 
 def asset_distribution(updates: DataFrame) -> DataFrame:
     """Each asset's latest price and its share of the sum of all latest prices (NULL when the sum is zero)."""
     latest = latest_price(updates)
-    total = exact_float_total(latest, "asset_price")
-    share = F.when(total != F.lit(0.0), F.col("asset_price").cast("double") / total)
+    sum_of_all = exact_float_total(latest, "asset_price")
+    total = sum_of_all["total"]
+    share = F.when(total != F.lit(0.0), F.col("asset_price").cast("double") / sum_of_all["scale"] / total)
     return latest.select("asset_name", "asset_price", share.alias("share"))
 
 
@@ -190,21 +198,3 @@ def top_movers_daily(candles: DataFrame, k: int = 5) -> DataFrame:
 def top_volume_daily(candles: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` assets with the largest quote volume of final candles on each UTC day."""
     return _top_per_day(candles_daily(candles), F.col("quote_volume"), "quote_volume", k)
-
-
-__all__ = [
-    "asset_distribution",
-    "asset_lookup",
-    "floor_time",
-    "latest_price",
-    "latest_row",
-    "price_change_24h",
-    "price_series",
-    "recent_prices",
-    "sample_ohlc",
-    "sample_rows",
-    "stale_assets",
-    "text_time_layout",
-    "top_movers_daily",
-    "top_volume_daily",
-]

@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestream.functions.text import MAX_EPOCH_MS, epoch_ms_text, time_text
-from candlestream.operators.joins import bounded_broadcast
-from candlestream.operators.partitions import spread
 
 MALFORMED = "malformed"
 IGNORED = "ignored"
@@ -65,7 +63,7 @@ def parsed_frames(frames: DataFrame) -> DataFrame:
     # Parsing is the costly step; producing the document from a one-row generator keeps later filters on it (valid,
     # stage, outcome) from being pushed below the parse and substituting, so repeating, the parse inside the filter.
     doc = F.explode(F.array(parse_document(F.col("value")))).alias("doc")
-    return spread(frames).select("*", doc).withColumn("valid", F.col("doc").isNotNull())
+    return frames.select("*", doc).withColumn("valid", F.col("doc").isNotNull())
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
@@ -142,12 +140,12 @@ def frame_rejects(classified: DataFrame) -> DataFrame:
 
 
 def watched_streams(watch_list: DataFrame) -> DataFrame:
-    """Distinct (pair, candle length in ms) keys of the watch list, broadcast when the list is small."""
+    """Distinct (pair, candle length in ms) keys of the watch list."""
     keys = watch_list.select(
         F.col("symbol").alias("_w_symbol"),
         (F.col("interval_seconds").cast("double") * F.lit(1000.0)).alias("_w_span"),
     ).distinct()
-    return bounded_broadcast(keys)
+    return keys
 
 
 def _subscription_keys(df: DataFrame) -> DataFrame:
@@ -193,9 +191,7 @@ def subscription_filter(classified: DataFrame, watch_list: DataFrame) -> DataFra
 
 def resolve_names(df: DataFrame, symbol_map: DataFrame, symbol: str = "symbol") -> DataFrame:
     """Adds ``asset_name`` and ``mapped``: the exact symbol-map entry of the pair, else the lower-cased pair."""
-    names = bounded_broadcast(
-        symbol_map.select(F.col("symbol").alias("_m_symbol"), F.col("asset_name").alias("_m_name"))
-    )
+    names = symbol_map.select(F.col("symbol").alias("_m_symbol"), F.col("asset_name").alias("_m_name"))
     joined = df.join(names, F.col(symbol) == F.col("_m_symbol"), "left")
     return joined.withColumn("asset_name", F.coalesce(F.col("_m_name"), F.lower(F.col(symbol)))).withColumn(
         "mapped", F.col("_m_symbol").isNotNull()
@@ -309,7 +305,7 @@ def remap_fallback_names(table: DataFrame, symbol_map: DataFrame) -> DataFrame:
     A stored name ``n`` is a fallback when it equals ``lower(symbol)`` for a map entry whose asset name differs.
     The map is case-sensitive, so several entries can share one lower-cased form; a name is rewritten only when
     all of them agree on the new name, and never when ``n`` is itself a mapped asset name. ``remapped_from`` keeps
-    the old name of rewritten rows and is NULL elsewhere. The map is small and broadcast behind a size check.
+    the old name of rewritten rows and is NULL elsewhere. Spark picks the join by the map's size.
     """
     fallbacks = (
         symbol_map.select(F.lower("symbol").alias("_fallback"), F.col("asset_name").alias("_name"))
@@ -320,7 +316,7 @@ def remap_fallback_names(table: DataFrame, symbol_map: DataFrame) -> DataFrame:
     )
     mapped = symbol_map.select(F.col("asset_name").alias("_mapped")).distinct()
     remap = fallbacks.join(mapped, F.col("_fallback") == F.col("_mapped"), "left_anti").select("_fallback", "_name")
-    joined = table.join(bounded_broadcast(remap), F.col("asset_name") == F.col("_fallback"), "left")
+    joined = table.join(remap, F.col("asset_name") == F.col("_fallback"), "left")
     columns = [F.coalesce(F.col("_name"), F.col("asset_name")).alias(c) if c == "asset_name" else F.col(c)
                for c in table.columns]
     return joined.select(*columns, F.when(F.col("_name").isNotNull(), F.col("asset_name")).alias("remapped_from"))

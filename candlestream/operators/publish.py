@@ -46,8 +46,12 @@ def message_version() -> Column:
 def stored_rows(messages: DataFrame, clock: Column | None = None) -> DataFrame:
     """Decodable messages typed into the 14 table columns, ``consumed_at`` as a timestamp in whole seconds, with
     ``_version`` so the store keeps the latest copy of an id."""
+    return table_rows(wire.with_decoded(messages.select("msg_partition", "msg_offset", "broker_time", "value")), clock)
+
+
+def table_rows(decoded: DataFrame, clock: Column | None = None) -> DataFrame:
+    """The same for messages that are decoded already."""
     clock = F.date_trunc("second", F.current_timestamp()) if clock is None else clock
-    decoded = wire.with_decoded(messages.select("msg_partition", "msg_offset", "broker_time", "value"))
     typed = wire.typed_columns(decoded)[: len(WIRE_FIELDS)]
     return decoded.where(F.col("decode_error").isNull()).select(
         *typed, clock.cast("timestamp").alias("consumed_at"), message_version().alias("_version")

@@ -66,7 +66,7 @@ def _in_part() -> Window:
 
 
 def _positive(c: Column) -> Column:
-    return c.isNotNull() & (c > F.lit(0.0))
+    return c.isNotNull() & ~F.isnan(c) & (c > F.lit(0.0))
 
 
 def candle_returns(candles: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -130,7 +130,7 @@ def price_jumps(candles: DataFrame, threshold: float = 0.01) -> DataFrame:
     chunked = chunk_with_halo(candles.select(KEY, ORDER, "open", "close"), halo=1)
     out = chunked.select(KEY, ORDER, "open", F.lag("close").over(w).alias("prev_close"), "_halo").where(~F.col("_halo"))
     jump = F.col("open").cast("double") / F.col("prev_close").cast("double") - F.lit(1.0)
-    keep = F.col("open").isNotNull() & _positive(F.col("prev_close")) & (F.abs(jump) > F.lit(threshold))
+    keep = F.col("open").isNotNull() & ~F.isnan("open") & _positive(F.col("prev_close")) & (F.abs(jump) > F.lit(threshold))
     return out.where(keep).select(KEY, ORDER, "prev_close", "open", jump.alias("jump"))
 
 
@@ -140,7 +140,7 @@ def missing_candles(candles: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     chunked = chunk_with_halo(candles.select(KEY, ORDER), halo=1, chunk_rows=chunk_rows)
     out = chunked.select(KEY, ORDER, F.lag(ORDER).over(w).alias("_prev"), "_halo").where(~F.col("_halo"))
     gap = F.unix_micros(ORDER) - F.unix_micros("_prev")
-    return out.where(gap > F.lit(MINUTE * MICROS_PER_SECOND)).select(
+    return out.where(gap >= F.lit(2 * MINUTE * MICROS_PER_SECOND)).select(
         KEY,
         plus_seconds("_prev", MINUTE).alias("gap_start"),
         plus_seconds(ORDER, -MINUTE).alias("gap_end"),
@@ -200,7 +200,8 @@ def filled_minute_candles(candles: DataFrame) -> DataFrame:
             F.lit(True).alias("is_filled"),
         )
 
-    has_gap = F.unix_micros(ORDER) - F.unix_micros("_prev") > F.lit(MINUTE * MICROS_PER_SECOND)
+    # Only a gap of two minutes or more has room for a missing one.
+    has_gap = F.unix_micros(ORDER) - F.unix_micros("_prev") >= F.lit(2 * MINUTE * MICROS_PER_SECOND)
     rows = F.when(has_gap, F.concat(F.transform(gap_minutes, filled), F.array(own))).otherwise(F.array(own))
     return prev.select(KEY, F.explode(rows).alias("c")).select(KEY, "c.*")
 

@@ -1,9 +1,9 @@
-"""Bare Avro datums of the 13-string wire record, encoded and decoded with built-in Spark expressions.
+"""Bare Avro datums of the 13-string wire record: encoding and decoding.
 
 A datum is the 13 fields in wire order, each a zig-zag varint of its UTF-8 byte length followed by the bytes;
-there is no header, schema id or padding. Both directions are plain column expressions, so they run inside
-whole-stage code generation, without a Python worker, on batch and streaming frames alike. They match what an
-Avro library writes and reads for this one flat, all-string schema.
+there is no header, schema id or padding. Encoding is a plain column expression. Decoding reads all datums of an Arrow
+batch together, field by field, with array operations. Both match what an Avro library writes and reads for this one
+flat, all-string schema.
 
 Decoding walks the datum field by field: the start of field ``i + 1`` is the end of field ``i``. A value that
 does not decode (NULL, empty, truncated, a negative length, a length past the end, bytes that are not UTF-8)
@@ -12,18 +12,19 @@ gives 13 NULLs and a ``decode_error`` naming the first failure, instead of faili
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlestream.functions.casts import text_to_bool, text_to_float, text_to_int, text_to_timestamp
-from candlestream.functions.text import time_text
-from candlestream.operators.partitions import spread
+from candlestream.operators.datums import read_fields
 from candlestream.schema import MEASURE_FIELDS, TEXT_TIME_FORMAT, TIME_FIELDS, WIRE_FIELDS
 
 # A varint of a Spark string length (under 2^31 bytes, so 2L under 2^32) needs at most five 7-bit groups.
 ENCODE_GROUPS = 5
-# Avro reads a long from at most ten bytes; the tenth may only carry bit 63.
-DECODE_GROUPS = 10
 
 
 def varint_length_prefix(length: Column) -> Column:
@@ -61,7 +62,7 @@ def encodable(df: DataFrame) -> Column:
 
 def encode_records(records: DataFrame) -> DataFrame:
     """``id`` and the datum of every record whose 13 fields are all non-NULL."""
-    return spread(records).where(encodable(records)).select(
+    return records.where(encodable(records)).select(
         "id", encode_datum([F.col(c) for c in WIRE_FIELDS]).alias("value")
     )
 
@@ -72,122 +73,22 @@ def unencodable_records(records: DataFrame) -> DataFrame:
     return records.where(~encodable(records)).select("id", first_null.alias("null_field"))
 
 
-def _byte_at(value: Column, pos: Column) -> Column:
-    """The unsigned byte at 0-based ``pos`` of BINARY ``value``."""
-    return F.conv(F.hex(F.substring(value, (pos + F.lit(1)).cast("int"), 1)), 16, 10).cast("int")
-
-
-# Weight of the k-th 7-bit group, 2^(7k); the tenth group may only carry bit 63, the sign bit of a BIGINT.
-def _group_weights() -> Column:
-    return F.array(*[F.lit(1 << (7 * k) if k < 9 else -(1 << 63)).cast("bigint") for k in range(DECODE_GROUPS)])
-
-
-def _read_varint(value: Column, size: Column, pos: Column) -> Column:
-    """The varint at ``pos`` as ``struct(n BIGINT, width INT, bad BOOLEAN)``.
-
-    ``width`` is the number of bytes read; it stays NULL (and ``bad`` true) when the datum ends first or the
-    tenth byte carries more than bit 63. One fold over the ten possible bytes, each step a few JVM expressions.
-    """
-    init = F.struct(
-        F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("int").alias("width"), F.lit(False).alias("bad")
-    )
-
-    def step(acc: Column, k: Column) -> Column:
-        p = pos + k
-        byte = _byte_at(value, p)
-        # The tenth group can only carry bit 63; larger groups are flagged below, so only its low bit is weighed
-        # (weighing all seven bits would overflow a BIGINT).
-        group = F.when(k == F.lit(9), byte.bitwiseAND(F.lit(1))).otherwise(byte.bitwiseAND(F.lit(127)))
-        n = acc["n"].bitwiseOR(group.cast("bigint") * _group_weights()[k])
-        last = F.when(k == F.lit(9), byte < F.lit(2)).otherwise(byte < F.lit(128))
-        done = acc["width"].isNotNull() | acc["bad"]
-        return (
-            F.when(done, acc)
-            .when(p >= size, F.struct(acc["n"].alias("n"), F.lit(None).cast("int").alias("width"), F.lit(True).alias("bad")))
-            .when((k == F.lit(9)) & ~last, F.struct(n.alias("n"), F.lit(None).cast("int").alias("width"), F.lit(True).alias("bad")))
-            .otherwise(F.struct(n.alias("n"), F.when(last, k + F.lit(1)).alias("width"), F.lit(False).alias("bad")))
-        )
-
-    folded = F.aggregate(F.sequence(F.lit(0), F.lit(DECODE_GROUPS - 1)), init, step)
-    # Fast path: a length under 64 bytes is a one-byte varint, the common case, read without the fold.
-    first = _byte_at(value, pos)
-    one_byte = F.struct(first.cast("bigint").alias("n"), F.lit(1).alias("width"), F.lit(False).alias("bad"))
-    return F.when((pos < size) & (first < F.lit(128)), one_byte).otherwise(folded)
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluates ``value`` once and passes it to ``body`` (a one-element ``transform``)."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _field_step(value: Column, size: Column):
-    """One fold step: reads field ``i`` at ``acc.pos`` and appends its text, or records the first error."""
-
-    def step(acc: Column, i: Column) -> Column:
-        pos = acc["pos"]
-
-        def with_varint(v: Column) -> Column:
-            negative = v["n"].bitwiseAND(F.lit(1)) == F.lit(1)
-            length = F.shiftrightunsigned(v["n"], 1)
-            start = pos + v["width"]
-            fits = ~negative & (length <= size - start)
-            text = F.substring(value, (start + F.lit(1)).cast("int"), F.least(length, size).cast("int")).cast("string")
-            name = F.concat(F.lit("field "), i.cast("string"))
-
-            def failed(why: str) -> Column:
-                return F.struct(
-                    F.lit(None).cast("bigint").alias("pos"),
-                    F.concat(name, F.lit(why)).alias("err"),
-                    acc["fields"].alias("fields"),
-                )
-
-            return (
-                F.when(v["width"].isNull(), failed(" length truncated"))
-                .when(negative, failed(" length negative"))
-                .when(~fits, failed(" runs past the end"))
-                .when(~F.is_valid_utf8(text), failed(" is not valid UTF-8"))
-                .otherwise(
-                    F.struct(
-                        (start + length).alias("pos"),
-                        F.lit(None).cast("string").alias("err"),
-                        F.array_append(acc["fields"], text).alias("fields"),
-                    )
-                )
-            )
-
-        return F.when(pos.isNull(), acc).otherwise(_let(_read_varint(value, size, pos), with_varint))
-
-    return step
-
-
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Adds the 13 wire strings and ``decode_error`` (NULL when the datum decodes) to rows with a BINARY ``value``.
 
-    The datum is read by one fold over the 13 fields, carrying the read position, the fields read so far and the
-    first error; bytes after the 13th field are ignored. The plan stays a single projection whatever the field
-    count. Wire field names that the input already has are replaced.
+    Wire field names that the input already has are replaced; bytes after the 13th field are ignored.
     """
-    base = spread(messages.drop(*[c for c in WIRE_FIELDS if c in messages.columns]))
-    value = F.col("value")
-    size = F.octet_length(value).cast("bigint")
-    init = F.struct(
-        F.when(size > F.lit(0), F.lit(0).cast("bigint")).alias("pos"),
-        F.lit(None).cast("string").alias("err"),
-        F.array().cast("array<string>").alias("fields"),
-    )
-    folded = F.aggregate(F.sequence(F.lit(1), F.lit(len(WIRE_FIELDS))), init, _field_step(value, size))
-    # The fold is costly; producing it from a one-row generator keeps a later filter on the decoded fields from
-    # being pushed below it, which would substitute, and so evaluate, the fold a second time inside the filter.
-    staged = base.select("*", F.explode(F.array(folded)).alias("_dec"))
-    error = F.coalesce(
-        F.when(value.isNull(), F.lit("value is NULL")),
-        F.when(F.octet_length(value) == F.lit(0), F.lit("value is empty")),
-        F.col("_dec.err"),
-    )
-    ok = error.isNull()
-    decoded = [F.when(ok, F.col("_dec.fields")[i]).alias(name) for i, name in enumerate(WIRE_FIELDS)]
-    keep = [c for c in staged.columns if c != "_dec"]
-    return staged.select(*keep, *decoded, error.alias("decode_error"))
+    base = messages.drop(*WIRE_FIELDS, "decode_error")
+    at = base.columns.index("value")
+    added = [T.StructField(name, T.StringType()) for name in (*WIRE_FIELDS, "decode_error")]
+    schema = T.StructType([*base.schema.fields, *added])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields, error = read_fields(batch.column(at), len(WIRE_FIELDS))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *fields, error], names=schema.names)
+
+    return base.mapInArrow(run, schema)
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
@@ -207,7 +108,11 @@ def corrupt_records(messages: DataFrame) -> DataFrame:
 
     Decoding is narrow, so only the corrupt rows reach the shuffle that removes their copies.
     """
-    decoded = with_decoded(messages.select("msg_partition", "msg_offset", "broker_time", "value"))
+    return corrupt_rows(with_decoded(messages.select("msg_partition", "msg_offset", "broker_time", "value")))
+
+
+def corrupt_rows(decoded: DataFrame) -> DataFrame:
+    """The corrupt ones of messages that are decoded already."""
     bad = decoded.where(F.col("decode_error").isNotNull()).select(
         "msg_partition", "msg_offset", "broker_time", "value", F.col("decode_error").alias("reason")
     )
@@ -333,17 +238,3 @@ def message_reconciliation(messages: DataFrame) -> DataFrame:
         "distinct_ids",
         (F.col("distinct_messages") - F.col("corrupt") - F.col("distinct_ids")).alias("republished"),
     )
-
-
-__all__ = [
-    "cast_failures",
-    "corrupt_records",
-    "decode_records",
-    "encode_records",
-    "first_messages",
-    "message_reconciliation",
-    "time_text",
-    "typed_candles",
-    "wire_roundtrip",
-    "with_decoded",
-]

@@ -69,9 +69,11 @@ def frame_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.frame_outcome_counts(outcomes)
 
 
-def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bare Avro datum of every encodable wire record."""
-    return wire.encode_records(tables.wire_records(use_utc(spark), tables_dir))
+def encode_records(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Bare Avro datum of every encodable wire record; records with a NULL field go to a rejects table."""
+    records = tables.wire_records(use_utc(spark), tables_dir)
+    wire.unencodable_records(records).write.parquet(rejects_dir or new_run_folder(spark, "unencodable-records"))
+    return wire.encode_records(records)
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,8 +147,10 @@ l AS (
   FROM fc WINDOW w AS (PARTITION BY asset_name ORDER BY "timestamp")
 )
 SELECT asset_name, "timestamp", close, prev_close,
-       CASE WHEN close > 0 AND prev_close > 0 THEN close::DOUBLE / prev_close::DOUBLE - 1 END AS simple_return,
-       CASE WHEN close > 0 AND prev_close > 0 THEN ln(close::DOUBLE / prev_close::DOUBLE) END AS log_return,
+       CASE WHEN close > 0 AND prev_close > 0 AND NOT isnan(close) AND NOT isnan(prev_close)
+            THEN close::DOUBLE / prev_close::DOUBLE - 1 END AS simple_return,
+       CASE WHEN close > 0 AND prev_close > 0 AND NOT isnan(close) AND NOT isnan(prev_close)
+            THEN ln(close::DOUBLE / prev_close::DOUBLE) END AS log_return,
        ((epoch_us("timestamp") - epoch_us(prev_time)) // 60000000)::BIGINT AS gap_minutes
 FROM l
 """
@@ -192,7 +194,7 @@ l AS (SELECT asset_name, "timestamp", open, lag(close) OVER (PARTITION BY asset_
       FROM fc)
 SELECT asset_name, "timestamp", prev_close, open, open::DOUBLE / prev_close::DOUBLE - 1 AS jump
 FROM l
-WHERE open IS NOT NULL AND prev_close IS NOT NULL AND prev_close > 0
+WHERE open IS NOT NULL AND NOT isnan(open) AND NOT isnan(prev_close) AND prev_close > 0
   AND abs(open::DOUBLE / prev_close::DOUBLE - 1) > 0.01
 """
 
@@ -203,7 +205,7 @@ l AS (SELECT asset_name, "timestamp" AS t, lag("timestamp") OVER (PARTITION BY a
 SELECT asset_name, p + INTERVAL 60 SECOND AS gap_start, t - INTERVAL 60 SECOND AS gap_end,
        ((epoch_us(t) - epoch_us(p)) // 60000000 - 1)::BIGINT AS missing
 FROM l
-WHERE epoch_us(t) - epoch_us(p) > 60000000
+WHERE epoch_us(t) - epoch_us(p) >= 120000000
 """
 
 TOP_MOVERS_DAILY_SQL = f"""

@@ -17,8 +17,7 @@ from candlestream.operators import wire
 from candlestream.schema import ASSETS_SCHEMA, WIRE_FIELDS
 from candlestream.session import new_run_folder, use_utc
 from candlestream.settings import StreamSettings, TopicSettings
-from candlestream.sources import store, tables
-from candlestream.sources.topic import publish_batch
+from candlestream.sources import catalog, store, tables
 from candlestream.streaming import ingest as si
 from candlestream.streaming import live
 
@@ -42,9 +41,11 @@ def frames_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(topic.path).select("recv_seq", "id", "value")
 
 
-def consume_topic(spark: SparkSession, topic: TopicSettings, run: str, settings: StreamSettings = DRAIN) -> str:
+def consume_topic(
+    spark: SparkSession, topic: TopicSettings, run: str, settings: StreamSettings = DRAIN, console: bool = False
+) -> str:
     """Runs the consumer over ``topic`` into ``<run>/table`` with its checkpoint in ``<run>/checkpoint``."""
-    q = si.start_topic_to_table(spark, topic, f"{run}/table", f"{run}/rejects", f"{run}/checkpoint", settings)
+    q = si.start_topic_to_table(spark, topic, f"{run}/table", f"{run}/rejects", f"{run}/checkpoint", settings, console)
     q.awaitTermination()
     return f"{run}/table"
 
@@ -52,7 +53,7 @@ def consume_topic(spark: SparkSession, topic: TopicSettings, run: str, settings:
 def topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumes the whole topic into the assets table keyed by id and reads the table."""
     use_utc(spark)
-    table = consume_topic(spark, landed_topic(tables_dir), new_run_folder(spark, "topic-to-table"))
+    table = consume_topic(spark, landed_topic(tables_dir), new_run_folder(spark, "topic-to-table"), console=True)
     return si.read_assets_table(spark, table)
 
 
@@ -88,11 +89,15 @@ def backfill_rows(frames: DataFrame, watch_list: DataFrame, symbol_map: DataFram
 
 
 def backfill(spark: SparkSession, tables_dir: str, table_dir: str, rejects_dir: str) -> int:
-    """Adds the frames of ``tables_dir`` to the table at ``table_dir``; frames already stored are left alone."""
+    """Adds the frames of ``tables_dir`` to the table at ``table_dir``; frames already stored are left alone.
+
+    Rejected frames are kept once each, by ``recv_seq``, however often the backfill runs.
+    """
     frames = tables.kline_frames(spark, tables_dir)
     rows = backfill_rows(frames, tables.watch_list(spark, tables_dir), tables.symbol_map(spark, tables_dir))
     batch_id = store.insert_new(spark, rows, table_dir, ASSETS_SCHEMA, ("id",))
-    store.write_batch(fr.frame_rejects(fr.classified_frames(frames)), rejects_dir, batch_id)
+    rejects = fr.frame_rejects(fr.classified_frames(frames)).dropDuplicates(["recv_seq"])
+    store.insert_new(spark, rejects, rejects_dir, rejects.schema, ("recv_seq",))
     return batch_id
 
 
@@ -110,12 +115,16 @@ def merge_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def upsert_messages_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the topic's typed updates into the stored assets table, writes the new table version and reads it."""
+    """Merges the topic's typed updates into the stored assets table, writes the new table version and reads it.
+
+    Corrupt datums go to a rejects table beside it.
+    """
     use_utc(spark)
-    out = new_run_folder(spark, "upsert")
-    merged = merge_messages(tables.assets(spark, tables_dir), tables.asset_messages(spark, tables_dir))
-    store.write_batch(merged, out, 0)
-    return store.read_latest(spark, out, ASSETS_SCHEMA, ("id",))
+    run = new_run_folder(spark, "upsert")
+    messages = tables.asset_messages(spark, tables_dir)
+    store.write_batch(merge_messages(tables.assets(spark, tables_dir), messages), f"{run}/table", 0)
+    store.write_batch(wire.corrupt_records(messages), f"{run}/rejects", 0)
+    return store.read_latest(spark, f"{run}/table", ASSETS_SCHEMA, ("id",))
 
 
 def fan_out_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,4 +176,13 @@ def remap_asset_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.remap_fallback_names(tables.assets(spark, tables_dir), tables.symbol_map(spark, tables_dir))
 
 
-__all__ = ["publish_batch"]
+def assets_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates the assets database and table, stores every update by id and reads the table by its name.
+
+    Each run has a database of its own in a fresh folder, so it starts without a table.
+    """
+    use_utc(spark)
+    folder = new_run_folder(spark, "assets-database")
+    name = catalog.create_assets_table(spark, database=f"assets_{folder[-12:]}", location=folder)
+    catalog.store_rows(spark, tables.assets(spark, tables_dir), name)
+    return spark.table(name)

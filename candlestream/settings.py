@@ -10,7 +10,8 @@ class TopicSettings:
     """Where the update topic lives.
 
     ``fmt`` is ``"kafka"`` on a cluster with the Kafka connector, or a file format such as ``"parquet"`` for a topic
-    landed as files (one row per message, with a binary ``value`` column).
+    landed as files (one row per message, with a binary ``value`` column). ``max_offsets_per_trigger`` bounds a
+    micro-batch: messages with Kafka, files with a file format.
     """
 
     fmt: str = "kafka"
@@ -46,7 +47,6 @@ class StreamSettings:
     output_mode: str = "append"
     processing_time: str | None = None
     available_now: bool = False
-    max_files_per_trigger: int | None = None
 
     def apply(self, writer):
         writer = writer.outputMode(self.output_mode)

@@ -7,20 +7,23 @@ replayed micro-batch harmless; progress lives in one durable checkpoint per quer
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlestream.operators import wire
-from candlestream.operators.publish import TABLE_COLUMNS, VERSION_TYPE, published_records, stored_rows
+from candlestream.operators.publish import VERSION_TYPE, published_records, table_rows
 from candlestream.schema import ASSETS_SCHEMA, MESSAGE_SCHEMA
 from candlestream.settings import CONSOLE_STREAM, TABLE_STREAM, StreamSettings, TopicSettings
 from candlestream.sources import store
 from candlestream.sources.topic import publish_batch, read_topic_stream
 
 ID_KEY = ("id",)
+#: How often two running sinks are looked at, to end one when the other has stopped.
+POLL_SECONDS = 1
 
 
 class TopicPublisher:
@@ -40,22 +43,38 @@ class TopicPublisher:
             frames.unpersist()
 
 
+def _print_rows(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(row[0], flush=True)
+
+
+def print_all(rows: DataFrame) -> None:
+    """Prints every row whole, as one JSON line, where it is processed; nothing is fetched to the driver."""
+    rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).foreachPartition(_print_rows)
+
+
+def shown_columns(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in the 14 typed columns of the console."""
+    return decoded.select(*wire.typed_columns(decoded))
+
+
 class TableWriter:
     """Micro-batch writer of the consumer: stores every decodable message keyed by id, lands corrupt datums with
-    their raw bytes in ``rejects_dir`` and, if asked, prints the typed batch untruncated."""
+    their raw bytes in ``rejects_dir`` and, if ``console`` is set, prints the typed batch. A batch is decoded once."""
 
-    def __init__(self, table_dir: str, rejects_dir: str, console_rows: int = 0):
-        self.table_dir, self.rejects_dir, self.console_rows = table_dir, rejects_dir, console_rows
+    def __init__(self, table_dir: str, rejects_dir: str, console: bool = False):
+        self.table_dir, self.rejects_dir, self.console = table_dir, rejects_dir, console
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        messages = messages.persist()
+        decoded = wire.with_decoded(messages.select("msg_partition", "msg_offset", "broker_time", "value")).persist(
+            StorageLevel.DISK_ONLY)
         try:
-            store.write_batch(stored_rows(messages), self.table_dir, batch_id)
-            store.write_batch(wire.corrupt_records(messages), self.rejects_dir, batch_id)
-            if self.console_rows:
-                wire.typed_candles(messages).show(self.console_rows, truncate=False)
+            store.write_batch(table_rows(decoded), self.table_dir, batch_id)
+            store.write_batch(wire.corrupt_rows(decoded), self.rejects_dir, batch_id)
+            if self.console:
+                print_all(shown_columns(decoded))
         finally:
-            messages.unpersist()
+            decoded.unpersist()
 
 
 def read_assets_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -89,27 +108,24 @@ def start_topic_to_table(
     rejects_dir: str,
     checkpoint: str,
     settings: StreamSettings = TABLE_STREAM,
-    console_rows: int = 0,
+    console: bool = False,
 ) -> StreamingQuery:
     """Starts the consumer: reads only the message columns, decodes, types and upserts by id."""
     messages = read_topic_stream(spark, topic).select("msg_partition", "msg_offset", "broker_time", "value")
-    return _start(messages, TableWriter(table_dir, rejects_dir, console_rows), checkpoint, "topic_to_table", settings)
+    return _start(messages, TableWriter(table_dir, rejects_dir, console), checkpoint, "topic_to_table", settings)
 
 
 class ConsolePreview:
-    """Micro-batch writer of the console sink: prints the typed batch untruncated and lands what it showed in
+    """Micro-batch writer of the console sink: prints every row of the typed batch whole and lands the same rows in
     ``shown_dir`` so that a run can be audited afterwards."""
 
-    def __init__(self, shown_dir: str, rows: int = 20):
-        self.shown_dir, self.rows = shown_dir, rows
+    def __init__(self, shown_dir: str):
+        self.shown_dir = shown_dir
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        typed = wire.typed_candles(messages).drop("msg_partition", "msg_offset").persist()
-        try:
-            typed.show(self.rows, truncate=False)
-            typed.write.mode("overwrite").parquet(store.batch_path(self.shown_dir, batch_id))
-        finally:
-            typed.unpersist()
+        path = store.batch_path(self.shown_dir, batch_id)
+        shown_columns(wire.with_decoded(messages)).write.mode("overwrite").parquet(path)
+        print_all(messages.sparkSession.read.parquet(path))
 
 
 def start_fan_out(
@@ -138,7 +154,8 @@ def await_fan_out(queries: Sequence[StreamingQuery], drain: bool) -> None:
         for q in queries:
             q.awaitTermination()
     else:
-        queries[0].sparkSession.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(POLL_SECONDS)
         for q in queries:
             if q.isActive:
                 q.stop()
@@ -193,19 +210,3 @@ def start_frames_to_table(
     """Starts the whole flow over a stream of landed frames; the topic must be a folder topic."""
     writer = FramesToTable(watch_list, symbol_map, topic, table_dir, rejects_dir)
     return _start(frames, writer, checkpoint, "frames_to_table", settings)
-
-
-__all__ = [
-    "TABLE_COLUMNS",
-    "ConsolePreview",
-    "FramesToTable",
-    "TableWriter",
-    "TopicPublisher",
-    "await_fan_out",
-    "ingest_frames_batch",
-    "read_assets_table",
-    "start_fan_out",
-    "start_frames_to_table",
-    "start_frames_to_topic",
-    "start_topic_to_table",
-]

@@ -135,6 +135,3 @@ def read_final_candles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_hourly_candles(spark: SparkSession, table_dir: str) -> DataFrame:
     return store.read_latest(spark, table_dir, HOURLY_SCHEMA, ("asset_name", "bucket"))
-
-
-__all__ = ["candle_recency"]

@@ -15,7 +15,7 @@ import pytest
 
 from candlestream.plans import reports
 from candlestream.plans.reports_sql import REPORT_SQL
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 NAN = math.nan
 T0 = datetime(2024, 3, 1, 12, 0, tzinfo=timezone.utc)

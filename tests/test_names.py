@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from candlestream.operators import frames as fr
-from candlestream.operators.joins import bounded_broadcast
 
 
 def test_lookup_is_case_sensitive_with_lower_case_fallback(spark):
@@ -29,13 +28,3 @@ def test_resolve_keeps_every_row(spark):
     rows = fr.resolve_names(pairs, symbol_map).collect()
     assert len(rows) == 6
     assert [r["asset_name"] for r in rows if r["symbol"] is None] == [None]
-
-
-def test_broadcast_only_below_the_bound(spark):
-    dim = spark.range(10)
-    small = bounded_broadcast(dim, max_rows=10)
-    large = bounded_broadcast(dim, max_rows=9)
-    joined_small = spark.range(100).join(small, "id")._jdf.queryExecution().optimizedPlan().toString()
-    joined_large = spark.range(100).join(large, "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in joined_small.lower()
-    assert "broadcast" not in joined_large.lower()

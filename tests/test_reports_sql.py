@@ -9,7 +9,7 @@ import pytest
 
 from candlestream.plans import reports
 from candlestream.plans.reports_sql import REPORT_SQL
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 KEYS = {
     "final_candles": ["asset_name", "timestamp"],

@@ -10,7 +10,7 @@ import pytest
 
 from candlestream.operators import series
 from candlestream.plans import reports
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 SMALL_CHUNK = 7
 
