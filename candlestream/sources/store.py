@@ -36,11 +36,13 @@ def batch_path(table_dir: str, batch_id: int) -> str:
 
 def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Writes ``rows`` as batch ``batch_id``, replacing that batch if it was written before."""
-    writer = rows.write.mode("overwrite")
     if "asset_name" in rows.columns:
-        writer = rows.withColumn(PARTITION, asset_bucket(F.col("asset_name"))).write.mode("overwrite")
-        writer = writer.partitionBy(PARTITION)
-    writer.parquet(batch_path(table_dir, batch_id))
+        # Rows are brought together by bucket, so a small batch has one file per bucket; a large bucket is split again.
+        bucketed = rows.withColumn(PARTITION, asset_bucket(F.col("asset_name"))).hint("rebalance", F.col(PARTITION))
+        writer = bucketed.write.partitionBy(PARTITION)
+    else:
+        writer = rows.write
+    writer.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
 def stored_schema(schema: T.StructType, version: T.DataType | None = None) -> T.StructType:

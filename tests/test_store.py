@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from candlestream.session import new_run_folder
 from candlestream.sources import store
 
 SCHEMA = T.StructType(
@@ -61,3 +62,17 @@ def test_read_asset_prunes_to_its_bucket(spark):
     assert sorted(tuple(r) for r in one.collect()) == [("a", "bitcoin", 1), ("c", "bitcoin", 2)]
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and store.PARTITION in plan
+
+
+def test_small_batch_has_one_file_per_bucket_and_compacts(spark):
+    root = new_run_folder(spark, "files")
+    schema = "id STRING, asset_name STRING, price INT"
+    for batch in range(3):
+        rows = spark.createDataFrame([(f"{i}", f"asset {i % 40}", i + batch) for i in range(batch, 400)], schema)
+        store.write_batch(rows.repartition(8), f"{root}/old", batch)
+    stored = spark.read.parquet(f"{root}/old/batch_id=0")
+    assert len(stored.inputFiles()) == stored.select(store.PARTITION).distinct().count()
+    store.compact(spark, f"{root}/old", f"{root}/new", rows.schema, ("id",))
+    before, after = (store.read_latest(spark, f"{root}/{x}", rows.schema, ("id",)) for x in ("old", "new"))
+    assert sorted(before.collect()) == sorted(after.collect())
+    assert store.read_all(spark, f"{root}/new", rows.schema).count() == 400
