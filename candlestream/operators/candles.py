@@ -45,6 +45,16 @@ def final_candles(updates: DataFrame) -> DataFrame:
     )
 
 
+def thinned(updates: DataFrame, keep_days: int = 30) -> DataFrame:
+    """Every update of candles from the last ``keep_days`` before the latest collection time, and of each older candle
+    only its final update. Updates without a candle start stay."""
+    start = updates.agg(F.max("collected_at") - F.make_dt_interval(F.lit(keep_days))).scalar()
+    old = F.coalesce(F.col("timestamp") < start, F.lit(False))
+    final = updates.where(old).groupBy("asset_name", "timestamp").agg(
+        F.max_by(F.struct(*updates.columns), candle_recency()).alias("row"))
+    return updates.where(~old).unionByName(final.select("row.*"))
+
+
 def closed_candles(updates: DataFrame) -> DataFrame:
     """One row per candle that received a closing update, taken from its greatest closing update."""
     cols = [c for c in _CARRIED if c != "is_closed"]

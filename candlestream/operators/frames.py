@@ -299,6 +299,23 @@ def frame_outcome_counts(outcomes: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(OUTCOMES)}, {stack}) as (outcome, frames)")
 
 
+def stream_coverage(classified: DataFrame, watch_list: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """What each watched stream has delivered: frames, candles and the latest receipt, also for silent streams, with
+    the asset name that the symbol map has for exactly this pair. Copies of a landed row count once."""
+    seen = _subscription_keys(classified.where(F.col("stage") == F.lit("valid_kline")))
+    delivered = seen.groupBy("_f_symbol", "_f_span").agg(
+        F.count_distinct("recv_seq").alias("frames"), F.count_distinct("t_ms").alias("candles"),
+        F.max("received_at").alias("last_received_at"))
+    names = symbol_map.select(F.col("symbol").alias("_m_symbol"), "asset_name")
+    span = F.col("interval_seconds").cast("double") * F.lit(1000.0)
+    joined = watch_list.join(
+        delivered, (F.col("symbol") == F.col("_f_symbol")) & (span == F.col("_f_span")), "left"
+    ).join(names, F.col("symbol") == F.col("_m_symbol"), "left")
+    return joined.select(
+        "stream", "symbol", "kline_interval", "asset_name", F.coalesce("frames", F.lit(0).cast("long")).alias("frames"),
+        F.coalesce("candles", F.lit(0).cast("long")).alias("candles"), "last_received_at")
+
+
 def remap_fallback_names(table: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """Rewrites stored asset names that are a lower-cased fallback of a symbol the map now names.
 

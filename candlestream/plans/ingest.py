@@ -69,6 +69,12 @@ def frame_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.frame_outcome_counts(outcomes)
 
 
+def stream_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each watched stream has delivered, silent streams included."""
+    return fr.stream_coverage(_classified(spark, tables_dir), tables.watch_list(spark, tables_dir),
+                              tables.symbol_map(spark, tables_dir))
+
+
 def encode_records(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Bare Avro datum of every encodable wire record; records with a NULL field go to a rejects table."""
     records = tables.wire_records(use_utc(spark), tables_dir)

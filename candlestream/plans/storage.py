@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestream.operators import candles
 from candlestream.operators import frames as fr
 from candlestream.operators import publish
 from candlestream.operators import wire
@@ -186,3 +187,33 @@ def assets_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = catalog.create_assets_table(spark, database=f"assets_{folder[-12:]}", location=folder)
     catalog.store_rows(spark, tables.assets(spark, tables_dir), name)
     return spark.table(name)
+
+
+def thin_old_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the table anew with only the final update of every candle older than 30 days, and reads it."""
+    use_utc(spark)
+    out = new_run_folder(spark, "thinned")
+    store.write_batch(candles.thinned(tables.assets(spark, tables_dir)), out, 0)
+    return store.read_all(spark, out, ASSETS_SCHEMA).select(*ASSETS_SCHEMA.fieldNames())
+
+
+def compacted(spark: SparkSession, tables_dir: str) -> str:
+    """Writes the current row of every id as the single batch of a new table and returns the table's folder."""
+    use_utc(spark)
+    out = new_run_folder(spark, "compacted")
+    current = store.latest(tables.asset_batches(spark, tables_dir), ("id",), ASSETS_SCHEMA.fieldNames())
+    store.write_batch(current, out, 0)
+    return out
+
+
+def compact_assets_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites the batches of a long-running stream as one batch of current rows and reads the table."""
+    return store.read_latest(spark, compacted(spark, tables_dir), ASSETS_SCHEMA, ("id",))
+
+
+def asset_read_pruned(spark: SparkSession, tables_dir: str, asset: str = "bitcoin") -> DataFrame:
+    """The current rows of one asset, read from its own storage bucket of the compacted table alone.
+
+    Compaction comes first because an id can have moved between assets, which one bucket of several batches cannot show.
+    """
+    return store.read_asset(spark, compacted(spark, tables_dir), ASSETS_SCHEMA, ("id",), asset)

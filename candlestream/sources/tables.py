@@ -32,6 +32,10 @@ def wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wire_records")
 
 
+def asset_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "asset_batches")
+
+
 def symbol_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "symbol_map")
 
