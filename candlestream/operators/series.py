@@ -134,6 +134,32 @@ def price_jumps(candles: DataFrame, threshold: float = 0.01) -> DataFrame:
     return out.where(keep).select(KEY, ORDER, "prev_close", "open", jump.alias("jump"))
 
 
+def max_drawdown(candles: DataFrame) -> DataFrame:
+    """Each asset's deepest fall of the close from an earlier peak, with the times of peak, trough and recovery.
+
+    The peak so far is the greatest of the day's running maximum and the maximum of all earlier days, so no window
+    holds more than a day of candles or one row per day. Without a fall all three times are NULL.
+    """
+    close = F.col("close").cast("double")
+    priced = candles.where(_positive(F.col("close")) & (close < float("inf"))).select(
+        KEY, ORDER, close.alias("close"), F.floor(F.unix_micros(ORDER) / F.lit(DAY * MICROS_PER_SECOND)).alias("_day"))
+    earlier = Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = priced.groupBy(KEY, "_day").agg(F.max("close").alias("_top")).select(
+        KEY, "_day", F.max("_top").over(earlier).alias("_before"))
+    today = Window.partitionBy(KEY, "_day").orderBy(ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    peaks = priced.join(days, [KEY, "_day"]).withColumn("peak", F.greatest(F.max("close").over(today), "_before"))
+    fall = F.struct((F.col("close") / F.col("peak") - 1).alias("fall"), F.col(ORDER).alias("at"), "peak")
+    troughs = peaks.groupBy(KEY).agg(F.min(fall).alias("trough"))
+    trough = F.col("trough")
+    fell = trough["fall"] < 0
+    return priced.join(troughs, KEY).groupBy(KEY, "trough").agg(
+        F.min(F.when(F.col("close") == trough["peak"], F.col(ORDER))).alias("peak_at"),
+        F.min(F.when((F.col(ORDER) > trough["at"]) & (F.col("close") >= trough["peak"]), F.col(ORDER))).alias("again"),
+    ).select(
+        KEY, trough["fall"].alias("max_drawdown"), F.when(fell, F.col("peak_at")).alias("peak_at"),
+        F.when(fell, trough["at"]).alias("trough_at"), F.when(fell, F.col("again")).alias("recovered_at"))
+
+
 def missing_candles(candles: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Runs of minutes without a candle between two candles of the same asset."""
     w = _in_part()

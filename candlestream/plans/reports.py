@@ -90,6 +90,11 @@ def price_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.price_jumps(final_candles(spark, tables_dir))
 
 
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's deepest fall from an earlier peak."""
+    return series.max_drawdown(final_candles(spark, tables_dir))
+
+
 def missing_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of minutes without candles inside each asset's span."""
     return series.missing_candles(final_candles(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Table maintenance and stream coverage against plain pandas versions over the small tables."""
+"""Table maintenance, stream coverage and drawdowns against plain pandas versions over the small tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from candlestream.operators import candles
-from candlestream.plans import ingest, storage
+from candlestream.plans import ingest, reports, storage
 from candlestream.sources import tables
 
 
@@ -46,3 +46,22 @@ def test_coverage_has_a_row_for_every_watched_stream(spark, small):
     accepted = ingest.subscription_filter(spark, small).toPandas().recv_seq.nunique()
     assert found.frames.sum() == accepted > 0
     assert found.last_received_at[found.frames == 0].isna().all() and (found.candles <= found.frames).all()
+
+
+def test_drawdown_equals_walking_every_price(spark, small):
+    prices = reports.final_candles(spark, small).toPandas()
+    prices = prices[prices.close > 0].sort_values(["asset_name", "timestamp"])
+    found = reports.max_drawdown(spark, small).toPandas().set_index("asset_name")
+    assert sorted(found.index) == sorted(prices.asset_name.unique())
+    for name, part in prices.groupby("asset_name"):
+        closes, times = part.close.astype(float).tolist(), part.timestamp.tolist()
+        peak, worst, expected = 0.0, 0.0, (None, None, None)
+        for i, close in enumerate(closes):
+            peak = max(peak, close)
+            if close / peak - 1 < worst:
+                worst = close / peak - 1
+                later = [t for t, c in zip(times[i + 1:], closes[i + 1:]) if c >= peak]
+                expected = times[closes.index(peak)], times[i], later[0] if later else None
+        row = found.loc[name]
+        assert row.max_drawdown == pytest.approx(worst)
+        assert tuple(None if pd.isna(x) else x for x in row[["peak_at", "trough_at", "recovered_at"]]) == expected
