@@ -160,6 +160,32 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
         F.when(fell, trough["at"]).alias("trough_at"), F.when(fell, F.col("again")).alias("recovered_at"))
 
 
+def crossover_backtest(candles: DataFrame, short: int = 20, long: int = 60, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Growth of holding an asset only while its short moving average is above its long one, against holding it always.
+
+    A candle is held if the signal was on at the candle before it, so the first judged candle is number ``long + 1``;
+    assets with fewer candles have no row. The averages count as equal within one part in 10^9. There are no fees.
+    """
+    close = F.col("close").cast("double")
+    priced = candles.where(_positive(F.col("close")) & (close < float("inf"))).select(KEY, ORDER, close.alias("close"))
+    w = _in_part()
+    above = F.avg("close").over(w.rowsBetween(1 - short, 0)) > F.avg("close").over(w.rowsBetween(1 - long, 0)) * (1 + 1e-9)
+    # The halo reaches two candles further than the long average: whether the candle before was held depends on it.
+    signals = chunk_with_halo(priced, halo=long + 1, chunk_rows=chunk_rows).withColumn(
+        "_on", above & (F.col("_seq") >= long - 1))
+    judged = signals.select(
+        KEY, "_seq", "close", "_halo", F.lag("_on").over(w).alias("held"), F.lag("_on", 2).over(w).alias("_held_before"),
+        F.ln(F.col("close") / F.lag("close").over(w)).alias("_gain")).where(~F.col("_halo") & (F.col("_seq") >= long - 1))
+    is_judged = F.col("_seq") >= long
+    held = is_judged & F.col("held")
+    return judged.groupBy(KEY).agg(
+        F.count_if(is_judged).alias("candles"), F.count_if(held).alias("held"),
+        F.count_if(held & ~F.col("_held_before")).alias("buys"),
+        F.exp(F.coalesce(F.sum(F.when(held, F.col("_gain"))), F.lit(0.0))).alias("strategy_growth"),
+        (F.max_by("close", "_seq") / F.min_by("close", "_seq")).alias("hold_growth"),
+    ).where(F.col("candles") > 0)
+
+
 def missing_candles(candles: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Runs of minutes without a candle between two candles of the same asset."""
     w = _in_part()

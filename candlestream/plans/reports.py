@@ -95,6 +95,11 @@ def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.max_drawdown(final_candles(spark, tables_dir))
 
 
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading on the crossing of two moving averages against holding, per asset."""
+    return series.crossover_backtest(final_candles(spark, tables_dir))
+
+
 def missing_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of minutes without candles inside each asset's span."""
     return series.missing_candles(final_candles(spark, tables_dir))

@@ -171,6 +171,15 @@ def streaming_hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_hourly_candles(spark, f"{run}/hours")
 
 
+def live_price_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raises an alert for each five-minute window with a price swing above one percent over the update stream."""
+    use_utc(spark)
+    run = new_run_folder(spark, "price-swings")
+    _drain(live.start_price_swings(tables.stream_assets(spark, tables_dir), f"{run}/table", f"{run}/checkpoint",
+                                   DRAIN_UPDATES))
+    return live.read_price_swings(spark, f"{run}/table")
+
+
 def remap_asset_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table with fallback asset names replaced by the names the symbol map now gives."""
     use_utc(spark)

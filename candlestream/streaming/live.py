@@ -1,7 +1,7 @@
-"""Incrementally maintained results over the update stream: latest prices, final candles and hourly candles.
+"""Incrementally maintained results over the update stream: latest prices, final and hourly candles, price swings.
 
 The stream is aggregated in ``update`` mode without a watermark, so late updates are applied however late they are;
-the state holds one entry per asset (latest price) or per candle (final candles). Each micro-batch's changed rows
+the state holds one entry per asset (latest price), per candle (final candles) or per window (price swings). Each micro-batch's changed rows
 are upserted into a keyed table (``candlestream.sources.store``), where the latest batch wins per key, so the table
 always equals the batch result over everything read so far. State that grows with the candles should use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which the cluster session sets.
@@ -55,6 +55,16 @@ HOURLY_SCHEMA = T.StructType(
     ]
 )
 
+SWING_SCHEMA = T.StructType(
+    [
+        T.StructField("asset_name", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("low_price", T.FloatType()),
+        T.StructField("high_price", T.FloatType()),
+        T.StructField("swing_pct", T.DoubleType()),
+    ]
+)
+
 
 def latest_price_state(updates: DataFrame) -> DataFrame:
     """Per asset, the close and collection time of its greatest priced update; one state row per asset."""
@@ -67,6 +77,22 @@ def latest_price_state(updates: DataFrame) -> DataFrame:
     )
 
 
+def price_swings(updates: DataFrame, above_pct: float = 1.0) -> DataFrame:
+    """Five-minute windows, one from every minute, in which an asset's close swings by more than ``above_pct`` percent.
+
+    A swing can only widen as updates arrive, so an alert once raised never has to be taken back.
+    """
+    close = F.col("close")
+    priced = updates.where(F.col("timestamp").isNotNull() & (close > 0) & ~F.isnan(close) & (close < float("inf")))
+    swing = (F.col("high_price").cast("double") / F.col("low_price").cast("double") - 1) * 100
+    return (
+        priced.groupBy("asset_name", F.window("timestamp", "5 minutes", "1 minute").alias("w"))
+        .agg(F.min("close").alias("low_price"), F.max("close").alias("high_price"))
+        .select("asset_name", F.col("w.start").alias("window_start"), "low_price", "high_price", swing.alias("swing_pct"))
+        .where(F.col("swing_pct") > above_pct)
+    )
+
+
 class KeyedUpsert:
     """Micro-batch writer that upserts the changed rows of an update-mode aggregation into a keyed table."""
 
@@ -125,6 +151,11 @@ def start_hourly_candles(updates: DataFrame, candles_dir: str, hours_dir: str, c
     return _start(cd.final_candles(updates), writer, checkpoint, "hourly_candles", settings)
 
 
+def start_price_swings(updates: DataFrame, table_dir: str, checkpoint: str,
+                       settings: StreamSettings = UPDATE_STREAM) -> StreamingQuery:
+    return _start(price_swings(updates), KeyedUpsert(table_dir), checkpoint, "price_swings", settings)
+
+
 def read_latest_price(spark: SparkSession, table_dir: str) -> DataFrame:
     return store.read_latest(spark, table_dir, LATEST_PRICE_SCHEMA, ("asset_name",))
 
@@ -135,3 +166,7 @@ def read_final_candles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_hourly_candles(spark: SparkSession, table_dir: str) -> DataFrame:
     return store.read_latest(spark, table_dir, HOURLY_SCHEMA, ("asset_name", "bucket"))
+
+
+def read_price_swings(spark: SparkSession, table_dir: str) -> DataFrame:
+    return store.read_latest(spark, table_dir, SWING_SCHEMA, ("asset_name", "window_start"))

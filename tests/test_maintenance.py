@@ -1,11 +1,11 @@
-"""Table maintenance, stream coverage and drawdowns against plain pandas versions over the small tables."""
+"""Table maintenance, stream coverage, drawdowns, backtests and swing alerts against plain pandas versions over the small tables."""
 
 from __future__ import annotations
 
 import pandas as pd
 import pytest
 
-from candlestream.operators import candles
+from candlestream.operators import candles, series
 from candlestream.plans import ingest, reports, storage
 from candlestream.sources import tables
 
@@ -65,3 +65,37 @@ def test_drawdown_equals_walking_every_price(spark, small):
         row = found.loc[name]
         assert row.max_drawdown == pytest.approx(worst)
         assert tuple(None if pd.isna(x) else x for x in row[["peak_at", "trough_at", "recovered_at"]]) == expected
+
+
+def test_backtest_equals_trading_candle_by_candle(spark, small):
+    final = reports.final_candles(spark, small)
+    prices = final.toPandas()
+    prices = prices[prices.close > 0].sort_values(["asset_name", "timestamp"])
+    found = series.crossover_backtest(final, short=3, long=6, chunk_rows=11).toPandas().set_index("asset_name")
+    expected = {}
+    for name, part in prices.groupby("asset_name"):
+        closes = part.close.astype(float).tolist()
+        candle_count, held, buys, growth, was_held = 0, 0, 0, 1.0, False
+        for i in range(6, len(closes)):
+            short, long = sum(closes[i - 3:i]) / 3, sum(closes[i - 6:i]) / 6
+            hold = short > long * (1 + 1e-9)
+            candle_count, held, buys = candle_count + 1, held + hold, buys + (hold and not was_held)
+            growth *= closes[i] / closes[i - 1] if hold else 1.0
+            was_held = hold
+        if candle_count:
+            expected[name] = candle_count, held, buys, growth, closes[-1] / closes[5]
+    assert len(expected) > 1 and sorted(found.index) == sorted(expected)
+    for name, row in expected.items():
+        assert tuple(found.loc[name]) == pytest.approx(row)
+
+
+def test_swing_alerts_equal_grouping_every_update_into_its_windows(spark, small):
+    updates = tables.assets(spark, small).select("asset_name", "timestamp", "close").toPandas()
+    updates = updates[updates.timestamp.notna() & (updates.close > 0) & (updates.close < float("inf"))]
+    windows = pd.concat([updates.assign(window_start=updates.timestamp.dt.floor("min") - pd.Timedelta(minutes=back))
+                         for back in range(5)])
+    spans = windows.groupby(["asset_name", "window_start"]).close.agg(["min", "max"]).astype(float)
+    swings = (spans["max"] / spans["min"] - 1) * 100
+    expected = swings[swings > 1]
+    found = storage.live_price_swings(spark, small).toPandas().set_index(["asset_name", "window_start"]).swing_pct
+    assert len(expected) > 0 and found.sort_index().to_dict() == pytest.approx(expected.sort_index().to_dict())
