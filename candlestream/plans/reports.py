@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestream.operators import audit, candles, dashboard, series
+from candlestream.operators import audit, candles, dashboard, forecast, series
 from candlestream.session import new_run_folder, use_utc
 from candlestream.sources.tables import assets
 
@@ -100,6 +101,16 @@ def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.crossover_backtest(final_candles(spark, tables_dir))
 
 
+def range_forecast(spark: SparkSession, tables_dir: str, days: int = 21) -> DataFrame:
+    """Forecasts of the hourly price ranges of the last ``days`` days by a stored model of all hours before them."""
+    folder = new_run_folder(spark, "range-forecast")
+    forecast.hourly_ranges(candles_hourly(spark, tables_dir)).write.parquet(f"{folder}/ranges")
+    ranges = spark.read.parquet(f"{folder}/ranges")
+    cut = ranges.select(F.max("bucket") - F.make_dt_interval(F.lit(days))).first()[0]
+    forecast.learn_range_model(ranges, cut).save(f"{folder}/model")
+    return forecast.forecast_ranges(ranges, PipelineModel.load(f"{folder}/model"), cut)
+
+
 def missing_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of minutes without candles inside each asset's span."""
     return series.missing_candles(final_candles(spark, tables_dir))
