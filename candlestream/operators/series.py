@@ -169,13 +169,14 @@ def crossover_backtest(candles: DataFrame, short: int = 20, long: int = 60, chun
     close = F.col("close").cast("double")
     priced = candles.where(_positive(F.col("close")) & (close < float("inf"))).select(KEY, ORDER, close.alias("close"))
     w = _in_part()
-    above = F.avg("close").over(w.rowsBetween(1 - short, 0)) > F.avg("close").over(w.rowsBetween(1 - long, 0)) * (1 + 1e-9)
+    short_mean, long_mean = (F.avg("close").over(w.rowsBetween(1 - length, 0)) for length in (short, long))
     # The halo reaches two candles further than the long average: whether the candle before was held depends on it.
     signals = chunk_with_halo(priced, halo=long + 1, chunk_rows=chunk_rows).withColumn(
-        "_on", above & (F.col("_seq") >= long - 1))
+        "_on", (short_mean > long_mean * (1 + 1e-9)) & (F.col("_seq") >= long - 1))
     judged = signals.select(
-        KEY, "_seq", "close", "_halo", F.lag("_on").over(w).alias("held"), F.lag("_on", 2).over(w).alias("_held_before"),
-        F.ln(F.col("close") / F.lag("close").over(w)).alias("_gain")).where(~F.col("_halo") & (F.col("_seq") >= long - 1))
+        KEY, "_seq", "close", "_halo", F.lag("_on").over(w).alias("held"),
+        F.lag("_on", 2).over(w).alias("_held_before"), F.ln(F.col("close") / F.lag("close").over(w)).alias("_gain"),
+    ).where(~F.col("_halo") & (F.col("_seq") >= long - 1))
     is_judged = F.col("_seq") >= long
     held = is_judged & F.col("held")
     return judged.groupBy(KEY).agg(

@@ -1,9 +1,9 @@
 """Incrementally maintained results over the update stream: latest prices, final and hourly candles, price swings.
 
 The stream is aggregated in ``update`` mode without a watermark, so late updates are applied however late they are;
-the state holds one entry per asset (latest price), per candle (final candles) or per window (price swings). Each micro-batch's changed rows
-are upserted into a keyed table (``candlestream.sources.store``), where the latest batch wins per key, so the table
-always equals the batch result over everything read so far. State that grows with the candles should use the
+the state holds one entry per asset (latest price), per candle (final candles) or per window (price swings). Each
+micro-batch's changed rows are upserted into a keyed table (``candlestream.sources.store``), where the latest batch wins
+per key, so the table always equals the batch result over everything read so far. State that grows with the candles should use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which the cluster session sets.
 """
 
@@ -88,7 +88,8 @@ def price_swings(updates: DataFrame, above_pct: float = 1.0) -> DataFrame:
     return (
         priced.groupBy("asset_name", F.window("timestamp", "5 minutes", "1 minute").alias("w"))
         .agg(F.min("close").alias("low_price"), F.max("close").alias("high_price"))
-        .select("asset_name", F.col("w.start").alias("window_start"), "low_price", "high_price", swing.alias("swing_pct"))
+        .select("asset_name", F.col("w.start").alias("window_start"), "low_price", "high_price",
+                swing.alias("swing_pct"))
         .where(F.col("swing_pct") > above_pct)
     )
 

@@ -1,4 +1,4 @@
-"""Table maintenance, stream coverage, drawdowns, backtests and swing alerts against plain pandas versions over the small tables."""
+"""Table maintenance, stream coverage, drawdowns, backtests and swing alerts against plain pandas."""
 
 from __future__ import annotations
 
