@@ -13,9 +13,6 @@ from .rows import free_name
 #: The id that ends every document in token files.
 END_ID = 2
 
-#: A text's parts that a byte-level tokenizer never merges across; their number measures a text's length.
-TEXT_PARTS = r"'(?:[st]|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -66,8 +63,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    length = F.regexp_count(F.col("text"), F.lit(TEXT_PARTS))
-    return length_buckets.pack(docs, length).withColumnRenamed("id", "doc_id")
+    """Sequences by the number of each text's token ids; ``start`` and ``n_tokens`` count those ids."""
+    counted = token_files.token_counts(docs, token_files.read_tokenizer())
+    return length_buckets.pack(counted, F.col("n_tokens")).withColumnRenamed("id", "doc_id")
 
 
 def passing_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

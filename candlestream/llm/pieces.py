@@ -11,6 +11,9 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from .textblocks import per_text
 
 #: Pieces that a worker remembers; the memory starts anew beyond it, which changes speed but no result.
 REMEMBERED = 400_000
@@ -44,6 +47,37 @@ class PieceEncoder:
         return [b"".join(map(look, x)) for x in cut]
 
 
+class PieceCounter:
+    """Counts the token ids of texts without keeping them; ``count_new`` gives those of pieces not yet remembered."""
+
+    def __init__(self, count_new: Callable[[list[str]], Iterable[int]]) -> None:
+        self.count_new = count_new
+        self.known: dict[str, int] = {}
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of ids of each text; Arrow cuts all texts but those with runs of white space or a zero sign."""
+        found = np.zeros(len(texts), dtype=np.int64)
+        odd = np.array([bool(_SPACE_RUN.search(x)) or "\0" in x for x in texts], dtype=bool)
+        if odd.any():
+            cut = pa.array([pieces(texts[i]) for i in np.flatnonzero(odd)], pa.list_(pa.large_string()))
+            found[odd] = self.sums(cut)
+        if not odd.all():
+            plain = pa.array([texts[i] for i in np.flatnonzero(~odd)], pa.large_string())
+            found[~odd] = self.sums(pc.split_pattern(pc.replace_substring(plain, " ", "\0 "), "\0"))
+        return found
+
+    def sums(self, cut: pa.ListArray) -> np.ndarray:
+        codes = cut.values.dictionary_encode()
+        different = codes.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = [x for x in different if x not in self.known]
+        if new:
+            self.known.update(zip(new, self.count_new(new)))
+        sizes = np.fromiter(map(self.known.__getitem__, different), dtype=np.int64, count=len(different))
+        return per_text(sizes[codes.indices.to_numpy()], cut.offsets.to_numpy())
+
+
 def id_lists(encoded: list[bytes], dtype: type = np.int32) -> pa.ListArray:
     """The ids of each text as an Arrow list."""
     width = np.dtype(dtype).itemsize

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .pieces import PieceEncoder
+from .pieces import PieceCounter, PieceEncoder
 from .textblocks import text_blocks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -38,14 +39,26 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> byt
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def piece_encoder(tokenizer_file: bytes) -> PieceEncoder:
-    """The worker's encoder, kept from task to task. Ids take two bytes each where the vocabulary allows."""
+def opened_tokenizer(tokenizer_file: bytes):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def piece_counter(tokenizer_file: bytes) -> PieceCounter:
+    """The worker's counter, kept from task to task."""
+    tokenizer = opened_tokenizer(tokenizer_file)
+    return PieceCounter(lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: bytes) -> PieceEncoder:
+    """The worker's encoder, kept from task to task. Ids take two bytes each where the vocabulary allows."""
+    tokenizer = opened_tokenizer(tokenizer_file)
     dtype = id_type(tokenizer.get_vocab_size())
 
     def encode_new(texts: list[str]) -> Iterator[bytes]:
@@ -61,6 +74,23 @@ def id_type(vocabulary: int) -> type:
     return np.uint16 if vocabulary <= 1 << 16 else np.uint32
 
 
+def token_counts(docs: DataFrame, tokenizer_file: bytes, row_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``row_id`` and ``n_tokens``, the number of ids of every row's whole text without an end id."""
+    table = docs.sparkSession.sparkContext.broadcast(tokenizer_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = piece_counter(table.value)
+        for batch in batches:
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
+                texts = [x or "" for x in batch.column(1).slice(block.first, block.rows).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, block.rows), pa.array(counter.count(texts))],
+                    names=[row_id, "n_tokens"])
+
+    source = docs.select(row_id, text)
+    return source.mapInArrow(run, T.StructType([source.schema[0], T.StructField("n_tokens", T.LongType())]))
+
+
 class SequenceWriter:
     """Writes a stream of ids as fixed-size lists; only one record batch is held in memory."""
 

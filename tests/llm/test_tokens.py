@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlestream.llm import byte_bpe, length_buckets, token_files
+from candlestream.llm import byte_bpe, jobs, length_buckets, token_files
 from candlestream.session import new_run_folder
 
 # Made up for the test.
@@ -52,6 +52,15 @@ def test_packing_keeps_every_token_and_the_budget(spark):
     assert length_buckets.pack(rows.where("n > 5000"), F.col("n")).count() == 0
 
 
+def test_documents_are_packed_by_their_token_ids(docs):
+    tokenizer = Tokenizer.from_buffer(token_files.read_tokenizer())
+    tokenizer.encode_special_tokens = True
+    sizes = [len(tokenizer.encode(text or "", add_special_tokens=False).ids) for text in TEXTS]
+    found = jobs.packed(docs).toPandas()
+    assert found.groupby("doc_id").n_tokens.sum().tolist() == sizes
+    assert found.n_tokens.max() <= length_buckets.MAX_LENGTH
+
+
 def test_byte_pairs_equal_the_public_encoder_and_decode_back(docs):
     ranks = byte_bpe.read_ranks()
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
