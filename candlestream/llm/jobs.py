@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import new_run_folder
 from . import byte_bpe, exact_dedup, html_text, language_id, length_buckets, quality_classifier
 from . import quality_rules, simhash_dedup, token_files
+from .components import saved
 from .rows import free_name
 
 #: The id that ends every document in token files.
@@ -82,17 +83,41 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return found.where(F.col(name)["lang_pred"] != language_id.UNKNOWN).drop(name)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number unique to each row, and that column's name; written, so that the numbers stay."""
+    key = free_name(docs, "row_number")
+    path = new_run_folder(spark, "numbered")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
+
+
+def one_of_each(docs: DataFrame, key: str, groups: DataFrame, order: list[Column]) -> DataFrame:
+    """The first row of each group by ``order``, then ``doc_id`` with nulls last, then the row's number.
+
+    ``groups`` has the ``id`` (a row's number) and the ``group`` of every row.
+    """
+    places = docs.select(F.col(key).alias("id"), F.struct(
+        *order, F.col("doc_id").isNull(), F.col("doc_id"), F.col(key).alias("first_id")).alias("place"))
+    groups = saved(groups)
+    firsts = groups.join(places, "id").groupBy("group").agg(F.min("place").alias("place")).select(
+        F.col("place.first_id").alias("id"))
+    dropped = groups.join(firsts, "id", "left_anti").select(F.col("id").alias(key))
+    return docs.join(dropped, key, "left_anti").drop(key)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each group of documents that are equal but for white space."""
-    dropped = exact_dedup.exact_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of rows whose texts are equal but for white space, the one with the most code points."""
+    rows, key = numbered(spark, docs)
+    found = exact_dedup.exact_duplicates(rows, row_id=key).where("group_size > 1")
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return one_of_each(rows, key, found.select("id", F.col("keep_id").alias("group")), [-length])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    found = simhash_dedup.near_duplicates(docs)
-    dropped = found.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of near-duplicates, the one with the smallest id."""
+    rows, key = numbered(spark, docs)
+    found = simhash_dedup.near_duplicates(rows, row_id=key)
+    return one_of_each(rows, key, found.select("id", F.col("component_id").alias("group")), [])
 
 
 def in_length_buckets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

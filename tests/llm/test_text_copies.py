@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from xxhash import xxh64_intdigest
 
-from candlestream.llm import exact_dedup, simhash_dedup
+from candlestream.llm import exact_dedup, jobs, simhash_dedup
 from candlestream.llm.components import smallest_reachable
 
 SPACE = re.compile(r"[\x20\x09-\x0D]")
@@ -96,3 +96,18 @@ def test_components_of_a_long_chain_and_of_nothing(spark):
 def test_empty_tables(docs):
     assert exact_dedup.exact_duplicates(docs.where("doc_id < 0")).count() == 0
     assert simhash_dedup.near_duplicates(docs.where("doc_id < 0")).count() == 0
+
+
+def test_stages_keep_one_row_of_each_text_whatever_the_ids(spark):
+    # Made up for the test: a row loaded twice, two texts under one id, and rows without an id.
+    rows = [(1, "loaded twice"), (1, "loaded twice"), (2, "a copied line"), (3, "a copied line"), (3, "only here"),
+            (None, "no id at all"), (None, "no id at all"), (None, "a copied line"), (9, "longer  with space"),
+            (4, "longer with space"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(1, "loaded twice"), (2, "a copied line"), (3, "only here"), (9, "longer  with space"),
+            (None, "no id at all"), (None, None)]
+    found = jobs.without_copies(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(kept, key=str)
+    near = [(4, "longer with space") if row_id == 9 else (row_id, text) for row_id, text in kept]
+    assert sorted(map(tuple, jobs.without_near_copies(spark, docs, "").collect()), key=str) == sorted(near, key=str)
