@@ -5,8 +5,9 @@ links), those of the blocks before and after it, and whether it lies inside an e
 headers, footers, sidebars, notices, adverts, forms, comments) or inside the article element. A small tree, grown from
 a table of labelled blocks, decides which blocks are text.
 
-Scripts, styles, comments in the markup and titles never are. Null, empty and markup-only pages give an empty text;
-unclosed and truncated elements are read as far as they go. Repeated rows give the same text.
+Scripts, styles, drawings, controls, comments in the markup and titles never are; formulas are. Null, empty and
+markup-only pages give an empty text; unclosed and truncated elements are read as far as they go. Repeated rows give
+the same text.
 """
 
 from __future__ import annotations
@@ -23,17 +24,26 @@ from pyspark.sql.types import StructType
 from .rows import append_struct
 from .sample_pages import SAMPLE_PAGES
 
+ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+#: Elements that are never text. The first kind hides all up to its end tag or, without one, the page's end; the second
+#: kind only what an end tag closes, with elements of its own name inside. A self-closed tag of either is empty.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|svg|math|select|button|iframe|object|textarea)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"|<(script|style|title|iframe|textarea)(?=[\s/>]|\Z)(?:{ATTRIBUTES}(?<=/)>|.*?(?:</\1\s*>|\Z))"
+    rf"|<(noscript|template|svg|select|button|object|annotation(?:-xml)?)(?=[\s/>]){ATTRIBUTES}(?:(?<=/)>"
+    rf"|>(?:[^<]++|<(?!/?\2[\s/>])|<\2(?=[\s/>]){ATTRIBUTES}(?:(?<=/)>|>(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>))*+</\2\s*>)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>"
     r"|</?[a-z!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
-                   "sup time tt u var wbr".split())
+                   "sup time tt u var wbr "
+                   # Formulas, and elements whose end tag is missing.
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+                   "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics "
+                   "noscript template svg select button object annotation annotation-xml".split())
 CONTAINERS = frozenset("article aside body div dl footer form header main nav ol section table ul".split())
 FURNITURE = frozenset("aside footer form nav".split())
 #: Words in class, id or role that mark furniture; those of reader comments hold for everything inside.
@@ -102,19 +112,19 @@ def text_blocks_of(html: str) -> list[TextBlock]:
             parts.append(html[at:found.start()])
             linked += len(parts[-1].split()) if in_link else 0
         at = found.end()
-        name = (found[3] or "").lower()
+        name = (found[4] or "").lower()
         if not name:
             continue
         if name == "a":
-            in_link = not found[2]
-        elif name == "br":
+            in_link = not found[3]
+        elif name in ("br", "mtd"):
             parts.append(" ")
         elif name not in INLINE:
             close()
             in_link = False
             if name in CONTAINERS:
-                if not found[2]:
-                    open_elements.append(entered(open_elements[-1], name, found[4]))
+                if not found[3]:
+                    open_elements.append(entered(open_elements[-1], name, found[5]))
                 elif any(x.name == name for x in open_elements):
                     while open_elements.pop().name != name:
                         pass

@@ -22,6 +22,19 @@ def test_page_text_without_furniture(spark):
     assert found.n_chars.tolist() == [len(x) for x in found.text]
 
 
+def test_icons_and_formulas_do_not_hide_text():
+    def blocks(html):
+        return [b.text for b in html_text.text_blocks_of(html)]
+
+    # Made up for the test.
+    assert blocks('<p>One <svg class="i"/>two</p><p>three</p><svg><path d=""/><text>no</text></svg>') == ["One two", "three"]
+    assert blocks("<p>An <button>open one</p><p>and more</p>") == ["An open one", "and more"]
+    assert blocks("<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='t'>x=2"
+                  "</annotation></semantics></math> then</p>") == ["If x=2 then"]
+    assert blocks("<p>a<object>b<object>c</object>d</object>e<svg-icon></svg-icon></p><p>f</p>") == ["ae", "f"]
+    assert blocks("<script src='a.js'/><p>kept</p><script>var no") == ["kept"]
+
+
 def test_tree_learns_its_table():
     rows, kept = html_text.labelled_blocks(SAMPLE_PAGES)
     tree = html_text.grown(rows, kept)
