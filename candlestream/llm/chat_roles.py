@@ -51,6 +51,9 @@ RESULT = "turns array<struct<role string, text string>>, rendered string"
 
 
 class Line(NamedTuple):
+    """A line as it stands (``whole``), without its marker (``text``), and its features."""
+
+    whole: str
     text: str
     marker: int
     gap: int
@@ -67,28 +70,33 @@ class RoleModel(NamedTuple):
 
 
 def read_lines(transcript: str | None) -> list[Line]:
-    """The lines with a visible character; ``text`` lacks the marker and keeps empty lines before it as line breaks."""
-    lines, names, gap = [], [], 0
+    """The lines with a visible character, each with the empty lines before it as line breaks.
+
+    Where role words mark both the user and the assistant, other names before a colon are text, not speakers.
+    """
+    seen, gap = [], 0
     for line in (transcript or "").split("\n"):
         if not line.strip():
             gap += 1
             continue
-        text, marker = line, MARKERS.index("none")
         found = MARKER.match(line)
-        if found:
-            name = (found["named"] or found["headed"] or found["tagged"]).lower()
-            role = WORD_ROLE.get(name.split()[0])
-            if role:
-                marker = MARKERS.index(role)
-            elif found["named"]:
-                if name not in names:
-                    names.append(name)
-                marker = MARKERS.index("first name" if name == names[0] else "other name")
-            if role or found["named"]:
-                text = line[found.end():]
-        question = text.rstrip().endswith("?")
-        lines.append(Line("\n" * gap + text, marker, int(gap > 0), int(question), min(len(text) // 40, 3)))
+        name = (found["named"] or found["headed"] or found["tagged"]).lower() if found else ""
+        seen.append((line, gap, found, name, WORD_ROLE.get(name.split()[0]) if name else None))
         gap = 0
+    speakers = not {"user", "assistant"} <= {role for *_, role in seen}
+    lines, names = [], []
+    for line, gap, found, name, role in seen:
+        text, marker = line, MARKERS.index("none")
+        if role:
+            marker = MARKERS.index(role)
+        elif found and found["named"] and speakers:
+            if name not in names:
+                names.append(name)
+            marker = MARKERS.index("first name" if name == names[0] else "other name")
+        if marker != MARKERS.index("none"):
+            text = line[found.end():]
+        breaks, question = "\n" * gap, text.rstrip().endswith("?")
+        lines.append(Line(breaks + line, breaks + text, marker, int(gap > 0), int(question), min(len(text) // 40, 3)))
     return lines
 
 
@@ -113,7 +121,7 @@ def fit_roles(labelled: DataFrame, text: str = "text", roles: str = "roles", fir
                 sums += transition_counts(names, begun)
                 for line, name, first in zip(lines, names, begun):
                     state = STATES.index((name, first))
-                    sums.update((f"{k}", state, value) for k, value in enumerate(line[1:]))
+                    sums.update((f"{k}", state, value) for k, value in enumerate(line[2:]))
         keys = list(sums)
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()),
@@ -144,7 +152,7 @@ def fit_roles(labelled: DataFrame, text: str = "text", roles: str = "roles", fir
 
 def most_probable(lines: list[Line], model: RoleModel) -> list[int]:
     """Viterbi's algorithm: the most probable sequence of states."""
-    seen = np.array([line[1:] for line in lines])
+    seen = np.array([line[2:] for line in lines])
     fit = sum(table[:, seen[:, k]].T for k, table in enumerate(model.features))
     best = model.start + fit[0]
     back = np.zeros((len(lines), len(STATES)), dtype=np.int64)
@@ -159,14 +167,15 @@ def most_probable(lines: list[Line], model: RoleModel) -> list[int]:
 
 
 def turns_of(transcript: str | None, model: RoleModel) -> list[tuple[str, str]]:
-    """Role and text of every turn."""
+    """Role and text of every turn; only a turn's first line loses its marker."""
     lines = read_lines(transcript)
     turns: list[tuple[str, list[str]]] = []
     for line, state in zip(lines, most_probable(lines, model) if lines else []):
         role, first = STATES[state]
-        if first or not turns:
+        first = first or not turns
+        if first:
             turns.append((role, []))
-        turns[-1][1].append(line.text)
+        turns[-1][1].append(line.text if first else line.whole)
     return [(role, "\n".join(parts).strip()) for role, parts in turns]
 
 

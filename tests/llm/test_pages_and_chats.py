@@ -57,3 +57,19 @@ def test_roles_from_markers_names_and_order(spark):
     assert [t.role for t in found[2].turns] == ["user", "assistant", "user"]
     assert found[3].turns == [] and found[4].rendered == ""
     assert found[1].rendered.startswith("<|user|>\nwhy?\n<|end|>\n<|assistant|>\nbecause")
+
+
+def test_lines_with_a_colon_inside_a_turn_stay_whole(spark):
+    # Made up for the test.
+    text = "User: how?\nAssistant: so\nand so\nand on\nand on\nUser: ok"
+    roles = ["user", *["assistant"] * 4, "user"]
+    labelled = spark.createDataFrame([(text, roles, [True, True, False, False, False, True])] * 20,
+                                     "text string, roles array<string>, firsts array<boolean>")
+    model = chat_roles.fit_roles(labelled)
+    answer = "so\nIngredients:\nrice\n\nWarning: do not mix these"
+    assert chat_roles.turns_of(f"User: how?\nAssistant: {answer}\nUser: ok", model) == [
+        ("user", "how?"), ("assistant", answer), ("user", "ok")]
+    inside = chat_roles.STATES.index(("assistant", False))
+    sure = model._replace(features=[x * 0 for x in model.features], start=model.start * 0, change=model.change * 0 - 99)
+    sure.change[:, inside] = 0
+    assert chat_roles.turns_of("Ann: hi\nNote: stay", sure)[0][1] == "hi\nNote: stay"
