@@ -27,3 +27,8 @@ def candle_recency() -> Column:
 def recency_desc() -> list[Column]:
     """Sort keys, greatest update first, NULL lowest in each field."""
     return [F.col(c).desc_nulls_last() for c in UPDATE_ORDER_FIELDS]
+
+
+def finite(name: str) -> Column:
+    """Whether a measure is a number: not NULL, NaN or infinite."""
+    return F.abs(F.col(name)) < F.lit(float("inf"))  # NaN ranks above infinity, NULL gives NULL

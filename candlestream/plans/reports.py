@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestream.operators import audit, candles, dashboard, forecast, series
+from candlestream.operators import audit, candles, charts, dashboard, forecast, relative, series, summaries
 from candlestream.session import new_run_folder, use_utc
+from candlestream.sources import store
 from candlestream.sources.tables import assets
 
 
@@ -148,6 +149,43 @@ def recent_prices(
     return dashboard.recent_prices(_updates(spark, tables_dir), _moment(now), span_seconds)
 
 
+def chart_prices(
+    spark: SparkSession, tables_dir: str, width: int = charts.CHART_WIDTH, start: datetime | str | None = None,
+    end: datetime | str | None = None,
+) -> DataFrame:
+    """Price chart at screen size: first, last, lowest and highest price per asset and chart column."""
+    return charts.chart_prices(_updates(spark, tables_dir), width, _moment(start), _moment(end))
+
+
+def volume_profile(spark: SparkSession, tables_dir: str, levels: int = charts.PROFILE_LEVELS) -> DataFrame:
+    """Volume traded per asset and price level."""
+    return charts.volume_profile(_updates(spark, tables_dir), levels)
+
+
+def prices_in_bitcoin(spark: SparkSession, tables_dir: str, base: str = "bitcoin") -> DataFrame:
+    """Every asset's candles priced in bitcoin, by the latest bitcoin candle not after each."""
+    return relative.prices_in_base(_updates(spark, tables_dir), base)
+
+
+def summarise_days(spark: SparkSession, updates: DataFrame, summaries_dir: str) -> None:
+    """Adds ``updates`` to the stored daily summaries; only the summaries of their own assets and days are replaced."""
+    stored = store.read_latest(spark, summaries_dir, summaries.SUMMARY_SCHEMA, summaries.KEY)
+    new = summaries.daily_summaries(updates)
+    touched = stored.join(new.select(*summaries.KEY), list(summaries.KEY), "left_semi")
+    batch = store.next_batch_id(spark, summaries_dir, summaries.SUMMARY_SCHEMA)
+    store.write_batch(summaries.merged(touched.unionByName(new), *summaries.KEY), summaries_dir, batch)
+
+
+def range_price_percentiles(
+    spark: SparkSession, tables_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Price percentiles per asset over a range of days, read from stored daily summaries alone."""
+    folder = new_run_folder(spark, "price-summaries")
+    summarise_days(spark, _updates(spark, tables_dir), folder)
+    stored = store.read_latest(spark, folder, summaries.SUMMARY_SCHEMA, summaries.KEY)
+    return summaries.range_percentiles(stored, first_day, last_day)
+
+
 def latest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard stat: each asset's latest price."""
     return dashboard.latest_price(_updates(spark, tables_dir))

@@ -361,6 +361,50 @@ FROM (SELECT asset_name, known,
       FROM l WHERE epoch_us(nxt) - epoch_us("timestamp") > 60000000)
 """
 
+# 1000 equal chart columns over all collection times; whole microseconds, so no column border is rounded.
+CHART_PRICES_SQL = """
+WITH p AS (SELECT min(collected_at) AS s, max(collected_at) AS e FROM asset_updates),
+r AS (
+  SELECT asset_name, close, collected_at,
+         CASE WHEN s = e THEN 0
+              ELSE least(999, 1000 * (epoch_us(collected_at) - epoch_us(s)) // (epoch_us(e) - epoch_us(s))) END::INT AS bar,
+         row_number() OVER (ORDER BY collected_at, "timestamp" NULLS FIRST, is_closed NULLS FIRST, trades NULLS FIRST,
+                            id) AS place
+  FROM asset_updates, p WHERE isfinite(close) AND collected_at IS NOT NULL
+)
+SELECT asset_name, bar, arg_min(close, place) AS first_price, arg_min(collected_at, place) AS first_at,
+       arg_max(close, place) AS last_price, arg_max(collected_at, place) AS last_at,
+       min(close) AS low_price, min(collected_at) FILTER (WHERE close = low) AS low_at,
+       max(close) AS high_price, min(collected_at) FILTER (WHERE close = high) AS high_at, count(*) AS updates
+FROM (SELECT *, min(close) OVER w AS low, max(close) OVER w AS high FROM r WINDOW w AS (PARTITION BY asset_name, bar))
+GROUP BY asset_name, bar
+"""
+
+# What each update's candle grew by since the update before it, per price level.
+VOLUME_PROFILE_SQL = """
+WITH u AS (
+  SELECT asset_name, close::DOUBLE AS close,
+         volume::DOUBLE - coalesce(lag(volume::DOUBLE) OVER (
+             PARTITION BY asset_name, "timestamp" ORDER BY volume, collected_at NULLS FIRST, id), 0) AS traded
+  FROM asset_updates WHERE "timestamp" IS NOT NULL AND isfinite(close) AND isfinite(volume) AND volume >= 0
+),
+r AS (SELECT *, min(close) OVER w AS low, max(close) OVER w AS high FROM u WINDOW w AS (PARTITION BY asset_name))
+SELECT asset_name,
+       CASE WHEN low = high THEN 0 WHEN close = high THEN 49
+            ELSE floor(50 * (close - low) / (high - low)) END::INT AS level,
+       min(close)::FLOAT AS low_price, max(close)::FLOAT AS high_price, sum(traded) AS volume
+FROM r GROUP BY asset_name, level
+"""
+
+PRICES_IN_BITCOIN_SQL = f"""
+WITH c AS (SELECT asset_name, "timestamp", close FROM ({FINAL_CANDLES_SQL}) WHERE isfinite(close) AND close > 0)
+SELECT o.asset_name, o."timestamp", o.close, b."timestamp" AS base_timestamp,
+       o.close::DOUBLE / b.close::DOUBLE AS price_in_base
+FROM (FROM c WHERE asset_name <> 'bitcoin') o
+ASOF LEFT JOIN (FROM c WHERE asset_name = 'bitcoin') b ON o."timestamp" >= b."timestamp"
+"""
+
+
 REPORT_SQL = {
     "final_candles": FINAL_CANDLES_SQL,
     "closed_candles": CLOSED_CANDLES_SQL,
@@ -395,4 +439,7 @@ REPORT_SQL = {
     "recent_prices": RECENT_PRICES_SQL,
     "price_change_24h": PRICE_CHANGE_24H_SQL,
     "filled_minute_candles": FILLED_MINUTE_CANDLES_SQL,
+    "chart_prices": CHART_PRICES_SQL,
+    "volume_profile": VOLUME_PROFILE_SQL,
+    "prices_in_bitcoin": PRICES_IN_BITCOIN_SQL,
 }

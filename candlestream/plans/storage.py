@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestream.operators import candles
+from candlestream.operators import candles, changes
 from candlestream.operators import frames as fr
-from candlestream.operators import publish
+from candlestream.operators import offsets, publish
 from candlestream.operators import wire
 from candlestream.schema import ASSETS_SCHEMA, WIRE_FIELDS
+from candlestream.functions.timebuckets import MINUTE
 from candlestream.session import new_run_folder, use_utc
 from candlestream.settings import StreamSettings, TopicSettings
 from candlestream.sources import catalog, store, tables
@@ -180,6 +181,59 @@ def live_price_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_price_swings(spark, f"{run}/table")
 
 
+def live_hour_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps each asset's lowest and highest price of the last hour current over the update stream."""
+    use_utc(spark)
+    checkpoint = new_run_folder(spark, "hour-range")
+    _drain(live.start_hour_range(tables.stream_assets(spark, tables_dir), checkpoint, DRAIN_UPDATES))
+    return live.read_hour_range(spark, checkpoint)
+
+
+def asset_changes(spark: SparkSession, tables_dir: str, since: int | None = None) -> DataFrame:
+    """Change feed of the keyed table: the rows that each write batch inserted or really changed."""
+    return changes.asset_changes(tables.asset_batches(use_utc(spark), tables_dir), since)
+
+
+def lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of offsets per topic partition, and how many messages are missing before each."""
+    return offsets.offset_runs(tables.asset_messages(use_utc(spark), tables_dir))
+
+
+def candle_rows(frames: DataFrame, watch_list: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """One typed table row, with a new id, per minute candle that landed frames hold: from its greatest frame by closed
+    flag, trades, collection time and receive sequence."""
+    classified = fr.classified_frames(frames).where(F.col("close_ms") - F.col("t_ms") + 1 == MINUTE * 1000)
+    strings = fr.flatten_frames(classified, watch_list, symbol_map, F.lit(None).cast("string"))
+    typed = wire.typed_columns(strings)[1:len(WIRE_FIELDS)]
+    values = [name for name in ASSETS_SCHEMA.fieldNames() if name not in ("id", "asset_name", "timestamp")]
+    clock = F.date_trunc("second", F.current_timestamp()).alias("consumed_at")
+    place = F.struct("is_closed", "trades", "collected_at", "recv_seq")
+    best = strings.select("recv_seq", *typed, clock).groupBy("asset_name", "timestamp").agg(
+        F.max_by(F.struct(*values), place).alias("row"))
+    return best.select(fr.record_id().alias("id"), "asset_name", "timestamp", "row.*").select(
+        *ASSETS_SCHEMA.fieldNames())
+
+
+def repair(spark: SparkSession, tables_dir: str, table_dir: str) -> int:
+    """Adds the candles that the table at ``table_dir`` lacks from the frames of ``tables_dir``; returns their batch.
+
+    Candles that the table has in any form are left alone, so a second run adds nothing.
+    """
+    found = candle_rows(tables.kline_frames(spark, tables_dir), tables.watch_list(spark, tables_dir),
+                        tables.symbol_map(spark, tables_dir))
+    return store.insert_new(spark, found, table_dir, ASSETS_SCHEMA, ("asset_name", "timestamp"))
+
+
+def repair_missing_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repairs a copy of the assets table from the landed frames and returns the rows that this added."""
+    use_utc(spark)
+    table = new_run_folder(spark, "repaired")
+    store.write_batch(tables.assets(spark, tables_dir), table, 0)
+    added = repair(spark, tables_dir, table)
+    return store.read_all(spark, table, ASSETS_SCHEMA).where(F.col(store.BATCH) == added).select(
+        *ASSETS_SCHEMA.fieldNames())
+
+
 def remap_asset_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table with fallback asset names replaced by the names the symbol map now gives."""
     use_utc(spark)

@@ -1,10 +1,14 @@
-"""Incrementally maintained results over the update stream: latest prices, final and hourly candles, price swings.
+"""Incrementally maintained results over the update stream: latest prices, final and hourly candles, price swings and
+the price range of the last hour.
 
 The stream is aggregated in ``update`` mode without a watermark, so late updates are applied however late they are;
 the state holds one entry per asset (latest price), per candle (final candles) or per window (price swings). Each
 micro-batch's changed rows are upserted into a keyed table (``candlestream.sources.store``), where the latest batch wins
 per key, so the table always equals the batch result over everything read so far. State that grows with the candles should use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which the cluster session sets.
+
+The last hour is the exception: its state has a watermark, so Spark itself removes what has expired, and the state is
+read from the stream's checkpoint instead of a table of its own.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from candlestream.functions.recency import candle_recency, recency
-from candlestream.functions.timebuckets import HOUR, floor_time
+from candlestream.functions.recency import candle_recency, finite, recency
+from candlestream.functions.timebuckets import HOUR, floor_time, plus_seconds
 from candlestream.operators import candles as cd
 from candlestream.settings import StreamSettings
 from candlestream.sources import store
@@ -94,6 +98,21 @@ def price_swings(updates: DataFrame, above_pct: float = 1.0) -> DataFrame:
     )
 
 
+def prices_by_time(updates: DataFrame, span_seconds: int = HOUR) -> DataFrame:
+    """Lowest and highest finite price and their number per asset and collection time, kept while they can still count.
+
+    The watermark trails the greatest collection time by the span and one second more, because Spark drops what equals
+    the watermark and an update exactly ``span_seconds`` old still counts. A late update within the span is added like
+    any other; an older one is dropped and would have expired anyway. Rows without a price still move the clock.
+    """
+    price = F.when(finite("close"), F.col("close"))
+    return (
+        updates.where(F.col("collected_at").isNotNull()).withWatermark("collected_at", f"{span_seconds + 1} seconds")
+        .groupBy("asset_name", "collected_at")
+        .agg(F.min(price).alias("low_price"), F.max(price).alias("high_price"), F.count(price).alias("updates"))
+    )
+
+
 class KeyedUpsert:
     """Micro-batch writer that upserts the changed rows of an update-mode aggregation into a keyed table."""
 
@@ -157,6 +176,33 @@ def start_price_swings(updates: DataFrame, table_dir: str, checkpoint: str,
     return _start(price_swings(updates), KeyedUpsert(table_dir), checkpoint, "price_swings", settings)
 
 
+def start_hour_range(updates: DataFrame, checkpoint: str, settings: StreamSettings = UPDATE_STREAM,
+                     span_seconds: int = HOUR) -> StreamingQuery:
+    """Keeps the prices of the last ``span_seconds`` as the state of a query with this checkpoint."""
+    writer = prices_by_time(updates, span_seconds).writeStream.format("noop")
+    return settings.apply(writer.option("checkpointLocation", checkpoint).queryName("hour_range")).start()
+
+
+def read_hour_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What the hour-range query holds after its latest finished batch: one row per asset and collection time."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", "value.*").toDF("asset_name", "collected_at", "low_price", "high_price", "updates")
+
+
+def read_hour_range(spark: SparkSession, checkpoint: str, span_seconds: int = HOUR) -> DataFrame:
+    """Each asset's lowest and highest price within ``span_seconds`` of the greatest collection time, and their number.
+
+    It can be read while the stream runs. An asset without such a price has no row.
+    """
+    state = read_hour_state(spark, checkpoint)
+    start = state.agg(plus_seconds(F.max("collected_at"), -span_seconds)).scalar()
+    return (
+        state.where((F.col("collected_at") >= start) & (F.col("updates") > 0)).groupBy("asset_name")
+        .agg(F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"),
+             F.sum("updates").alias("updates"))
+    )
+
+
 def read_latest_price(spark: SparkSession, table_dir: str) -> DataFrame:
     return store.read_latest(spark, table_dir, LATEST_PRICE_SCHEMA, ("asset_name",))
 

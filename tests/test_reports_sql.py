@@ -7,8 +7,9 @@ import os
 import duckdb
 import pytest
 
-from candlestream.plans import reports
+from candlestream.plans import reports, storage
 from candlestream.plans.reports_sql import REPORT_SQL
+from candlestream.plans.storage_sql import STORAGE_SQL
 from compare import assert_same_rows
 
 KEYS = {
@@ -45,13 +46,20 @@ KEYS = {
     "recent_prices": ["id", "collected_at"],
     "price_change_24h": ["asset_name"],
     "filled_minute_candles": ["asset_name", "minute"],
+    "chart_prices": ["asset_name", "bar"],
+    "volume_profile": ["asset_name", "level"],
+    "prices_in_bitcoin": ["asset_name", "timestamp"],
+    "asset_changes": ["id", "batch_id"],
+    "lost_messages": ["msg_partition", "first_offset"],
+    "live_hour_range": ["asset_name"],
 }
 
 
 def _duckdb(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW asset_updates AS SELECT * FROM read_parquet('{tables_dir}/asset_updates.parquet')")
+    for name in ("asset_updates", "asset_batches", "asset_messages"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con.execute(sql).fetchdf()
 
 
@@ -65,3 +73,13 @@ def test_report_matches_sql(spark, data_dir, scale, name):
     actual = getattr(reports, name)(spark, tables_dir).toPandas()
     expected = _duckdb(tables_dir, REPORT_SQL[name])
     assert_same_rows(actual, expected, KEYS[name])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STORAGE_SQL))
+def test_storage_job_matches_sql(spark, data_dir, scale, name):
+    tables_dir = f"{data_dir}/{scale}"
+    if not os.path.exists(f"{tables_dir}/asset_batches.parquet"):
+        pytest.skip(f"no asset_batches in {tables_dir}")
+    actual = getattr(storage, name)(spark, tables_dir).toPandas()
+    assert_same_rows(actual, _duckdb(tables_dir, STORAGE_SQL[name]), KEYS[name])
