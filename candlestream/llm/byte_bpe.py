@@ -2,9 +2,9 @@
 
 Spark deals out the documents. In each task DuckDB holds the merge table, and a recursive query works on one row per
 token position of every new word: neighbours are joined with the merge table, each word's leftmost pair of least rank
-is contracted, and words without such a pair drop out. Words longer than ``LONG_WORD`` bytes contract all occurrences
-of their least pair at once wherever that gives the same result, in rounds of ``ROUND_STEPS`` steps, so that a word
-without any break, however long, stays within memory.
+is contracted, and words without such a pair drop out. A step of the query passes over the whole word, so words longer
+than ``LONG_WORD`` bytes, such as lines without any break, take their pairs from a heap in the same order instead; their
+cost grows nearly in proportion to their length. Ids are decoded in parts of ``DECODE_TOKENS``, whatever a text's length.
 
 Null and empty texts have no ids and decode to nothing. Repeated rows get the same ids.
 """
@@ -12,7 +12,9 @@ Null and empty texts have no ids and decode to nothing. Repeated rows get the sa
 from __future__ import annotations
 
 import base64
+import heapq
 import os
+import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,14 +25,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .pieces import REMEMBERED, PieceEncoder, id_lists
+from .pieces import PieceEncoder, id_lists
 from .textblocks import text_blocks
 
 #: A text's words: contractions, letters, digits or other signs, each with at most one space before, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LONG_WORD = 64
-ROUND_STEPS = 100
+MERGED_AT_ONCE = 20_000
 BLOCK_BYTES = 2 << 20
 DECODE_TOKENS = 1 << 18
 
@@ -58,45 +60,8 @@ WITH RECURSIVE merging(spot, id, step) AS (
 SELECT m.spot, m.id FROM merging m JOIN final f ON f.word = m.spot >> 32 AND f.step = m.step ORDER BY m.spot
 """
 
-#: As above, but a step contracts every occurrence of the least pair, from left to right without overlap; only the
-#: leftmost where the merged token can itself merge at a lower rank (``early``).
-MERGE_LONG_WORDS_SQL = """
-WITH RECURSIVE merging(spot, id, step) AS (
-    SELECT spot, id, 0 FROM tokens
-    UNION ALL (
-        WITH pairs AS (
-            SELECT a.spot, a.spot >> 32 AS word, m.merged_id, m.early
-            FROM merging a
-            JOIN merging b ON b.spot = a.spot + 1
-            JOIN merges m ON m.left_id = a.id AND m.right_id = b.id
-            WHERE a.step < $steps
-        ), least AS (
-            SELECT word, min(merged_id) AS merged_id, arg_min(spot, (merged_id, spot)) AS spot FROM pairs GROUP BY word
-        ), hits AS (
-            SELECT p.word, p.spot, p.merged_id, p.spot - row_number() OVER (PARTITION BY p.word ORDER BY p.spot) AS run
-            FROM pairs p JOIN least l ON l.word = p.word AND l.merged_id = p.merged_id
-            WHERE NOT p.early OR p.spot = l.spot
-        ), taken AS (
-            SELECT word, spot, merged_id FROM hits
-            QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY spot) % 2 = 1
-        ), rest AS (
-            SELECT m.spot, coalesce(t.merged_id, m.id) AS id, m.step
-            FROM merging m
-            JOIN least l ON l.word = m.spot >> 32
-            LEFT JOIN taken t ON t.spot = m.spot
-            WHERE m.spot NOT IN (SELECT spot + 1 FROM taken)
-        )
-        SELECT ((spot >> 32) << 32) + row_number() OVER (PARTITION BY spot >> 32 ORDER BY spot) - 1, id, step + 1
-        FROM rest
-    )
-), final AS (
-    SELECT spot >> 32 AS word, max(step) AS step FROM merging GROUP BY 1
-)
-SELECT m.spot, m.id, m.step FROM merging m JOIN final f ON f.word = m.spot >> 32 AND f.step = m.step ORDER BY m.spot
-"""
-
 DECODE_SQL = """
-SELECT string_agg(v.piece, '' ORDER BY t.place) AS decoded
+SELECT t.row, string_agg(v.piece, '' ORDER BY t.place) AS decoded
 FROM tokens t JOIN vocabulary v ON v.id = t.id GROUP BY t.row ORDER BY t.row
 """
 
@@ -116,6 +81,7 @@ def connected() -> duckdb.DuckDBPyConnection:
     db = duckdb.connect()
     db.execute("SET threads = 1")
     db.execute("SET memory_limit = '250MB'")
+    db.execute(f"SET temp_directory = '{tempfile.gettempdir()}'")  # the task's own scratch folder
     return db
 
 
@@ -132,7 +98,6 @@ class Merger:
         self.ranks = token_ranks(rank_file)
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         self.words = regex.compile(PATTERN)
-        self.known: dict[bytes, bytes] = {}
         self.encoder = PieceEncoder(self.encode_pieces)
         parts = [
             (left, right, rank)
@@ -140,52 +105,60 @@ class Merger:
             if (left := self.ranks.get(token[:cut])) is not None and (right := self.ranks.get(token[cut:])) is not None
         ]
         left, right, merged = np.array(parts, dtype=np.int32).reshape(-1, 3).T
-        early = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
-        early[left[merged < left]] = True
-        early[right[merged < right]] = True
         self.db = connected()
-        load(self.db, "merges", left_id=left, right_id=right, merged_id=merged, early=early[merged])
-
-    def query(self, sql: str, **parameters) -> list[np.ndarray]:
-        found = self.db.execute(sql, parameters or None).fetchnumpy()
-        return [np.asarray(column) for column in found.values()]
+        load(self.db, "merges", left_id=left, right_id=right, merged_id=merged)
 
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """The ids of every word, each merged by itself."""
-        if not words:
-            return []
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         number = np.repeat(np.arange(len(words)), lengths)
         place = np.arange(len(number)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         spot, ids = (number << 32) | place, self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8)]
-        if lengths.max() <= LONG_WORD:
-            load(self.db, "tokens", spot=spot, id=ids)
-            spot, ids = self.query(MERGE_WORDS_SQL)
-        else:
-            done_spots, done_ids = [], []
-            while len(spot):
-                load(self.db, "tokens", spot=spot, id=ids)
-                spot, ids, step = self.query(MERGE_LONG_WORDS_SQL, steps=ROUND_STEPS)
-                done_spots.append(spot[step < ROUND_STEPS])
-                done_ids.append(ids[step < ROUND_STEPS])
-                spot, ids = spot[step >= ROUND_STEPS], ids[step >= ROUND_STEPS]
-            spot, ids = np.concatenate(done_spots), np.concatenate(done_ids)
-            order = np.argsort(spot, kind="stable")
-            spot, ids = spot[order], ids[order]
+        load(self.db, "tokens", spot=spot, id=ids)
+        spot, ids = map(np.asarray, self.db.execute(MERGE_WORDS_SQL).fetchnumpy().values())
         return np.split(ids.astype(np.int32), np.searchsorted(spot >> 32, np.arange(1, len(words))))
 
-    def encode_pieces(self, texts: list[str]) -> list[bytes]:
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """The same for one long word: the leftmost pair of least rank is the top of a heap of all pairs.
+
+        Tokens are known by where they begin; ``ends`` has where they end. A pair on the heap is out of date if one of its
+        tokens has changed since.
+        """
+        n = len(word)
+        ends, before = list(range(1, n + 1)), list(range(-1, n))
+
+        def pair(left: int) -> tuple[int, int, int, int] | None:
+            right = ends[left]
+            rank = self.ranks.get(word[left:ends[right]]) if right < n else None
+            return None if rank is None else (rank, left, right, ends[right])
+
+        heap = [found for i in range(n - 1) if (found := pair(i))]
+        heapq.heapify(heap)
+        while heap:
+            _, left, right, end = heapq.heappop(heap)
+            if ends[left] != right or ends[right] != end:
+                continue
+            ends[left], ends[right] = end, -1
+            before[end] = left
+            for start in (before[left], left):
+                if start >= 0 and (found := pair(start)):
+                    heapq.heappush(heap, found)
+        ids, at = [], 0
+        while at < n:
+            ids.append(self.ranks[word[at:ends[at]]])
+            at = ends[at]
+        return np.array(ids, dtype=np.int32)
+
+    def encode_pieces(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts, each cut into words; a word that is a token needs no merging."""
         cut = [[word.encode() for word in self.words.findall(text)] for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*cut).difference(self.known))
-        for word in new:
-            if word in self.ranks:  # a word that is a token needs no merging
-                self.known[word] = np.int32(self.ranks[word]).tobytes()
-        for long in (False, True):
-            some = [word for word in new if word not in self.known and (len(word) > LONG_WORD) == long]
-            self.known.update(zip(some, (ids.tobytes() for ids in self.merge(some))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        known = {word: np.array([self.ranks[word]], dtype=np.int32) if word in self.ranks else None
+                 for word in set().union(*cut)}
+        some = [word for word, ids in known.items() if ids is None and len(word) <= LONG_WORD]
+        for at in range(0, len(some), MERGED_AT_ONCE):
+            known.update(zip(some[at:at + MERGED_AT_ONCE], self.merge(some[at:at + MERGED_AT_ONCE])))
+        known.update((word, self.merge_long(word)) for word, ids in known.items() if ids is None)
+        return [known[words[0]] if len(words) == 1 else np.concatenate([known[word] for word in words]) for words in cut]
 
 
 class Decoder:
@@ -202,12 +175,13 @@ class Decoder:
         ids = lists.values.to_numpy()[ends[0]:ends[-1]]
         lengths = np.diff(ends)
         row = np.repeat(np.arange(len(lengths)), lengths)
-        decoded = [b""] * len(lengths)
-        if len(ids):
-            load(self.db, "tokens", row=row, place=np.arange(len(ids)), id=ids)
-            for at, text in zip(np.flatnonzero(lengths), self.db.execute(DECODE_SQL).fetchall()):
-                decoded[at] = bytes.fromhex(text[0])
-        return decoded
+        parts: list[list[bytes]] = [[] for _ in lengths]
+        for at in range(0, len(ids), DECODE_TOKENS):
+            some = slice(at, at + DECODE_TOKENS)
+            load(self.db, "tokens", row=row[some], place=np.arange(len(ids[some])), id=ids[some])
+            for number, text in self.db.execute(DECODE_SQL).fetchall():
+                parts[number].append(bytes.fromhex(text))
+        return [b"".join(x) for x in parts]
 
 
 @lru_cache(maxsize=1)
@@ -231,9 +205,8 @@ def encode(
         encoder = merger(table.value).encoder
         for batch in batches:
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                texts = [x or "" for x in batch.column(1).slice(block.first, block.rows).to_pylist()]
                 ids = batch.column(0).slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([ids, id_lists(encoder.encode(texts))], names=[row_id, "ids"])
+                yield pa.RecordBatch.from_arrays([ids, id_lists(encoder.encode(block))], names=[row_id, "ids"])
 
     source = docs.select(row_id, text)
     return source.mapInArrow(run, T.StructType([source.schema[0], T.StructField("ids", T.ArrayType(T.IntegerType()))]))

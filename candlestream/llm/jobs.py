@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
-from . import byte_bpe, exact_dedup, html_text, language_id, length_buckets, quality_classifier
-from . import quality_rules, simhash_dedup, token_files
+from . import bestfit_packing, byte_bpe, exact_dedup, html_text, language_id, length_buckets, quality_classifier
+from . import quality_rules, simhash_dedup, token_files, vector_clusters
 from .components import saved
 from .rows import free_name
 
@@ -162,3 +162,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
     return html_text.with_main_text(pages, keep=["page_id", "url"]).select("page_id", "url", "main.*")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest centroid of every embedding, with the squared distances summed over its cluster and over all."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    first = F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")), 256)
+    found, centroids = vector_clusters.clusters(vectors, first)
+    digests = F.element_at(F.array(*map(F.lit, ["", *vector_clusters.centroid_digests(centroids)])), F.col("cluster") + 2)
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia")).scalar()
+    return found.join(F.broadcast(sums), "cluster").select(  # one row per centroid
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", total.alias("inertia"),
+        digests.alias("centroid_sha256"))
+
+
+def best_fit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' token ids in as few sequences of 1,024 as best fit finds, one row per piece."""
+    folder = new_run_folder(spark, "pieces")
+    bestfit_packing.token_pieces(documents(spark, tables_dir), token_files.read_tokenizer(), END_ID).write.parquet(folder)
+    pieces = spark.read.parquet(folder).select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return bestfit_packing.best_fit(pieces, ["doc_id", "piece"])

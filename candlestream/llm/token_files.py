@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .pieces import PieceCounter, PieceEncoder
+from .pieces import Encoded, PieceEncoder
 from .textblocks import text_blocks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 BLOCK_BYTES = 4 << 20
+ENCODED_AT_ONCE = 4096
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 FILES = "path string, first_id long, n_docs long, n_tokens long"
 
@@ -48,26 +49,23 @@ def opened_tokenizer(tokenizer_file: bytes):
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def piece_counter(tokenizer_file: bytes) -> PieceCounter:
-    """The worker's counter, kept from task to task."""
-    tokenizer = opened_tokenizer(tokenizer_file)
-    return PieceCounter(lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-
-
 @lru_cache(maxsize=1)
 def piece_encoder(tokenizer_file: bytes) -> PieceEncoder:
     """The worker's encoder, kept from task to task. Ids take two bytes each where the vocabulary allows."""
     tokenizer = opened_tokenizer(tokenizer_file)
     dtype = id_type(tokenizer.get_vocab_size())
 
-    def encode_new(texts: list[str]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, dtype=dtype).tobytes()
+    def encode_new(texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            for found in tokenizer.encode_batch_fast(texts[at:at + ENCODED_AT_ONCE], add_special_tokens=False):
+                yield np.array(found.ids, dtype=dtype)
+
+    return PieceEncoder(encode_new, dtype)
+
 
-    encoder = PieceEncoder(encode_new)
-    encoder.dtype = dtype
-    return encoder
+def with_end(encoded: Encoded, end_id: int) -> Encoded:
+    """The same ids with ``end_id`` behind those of every text."""
+    return Encoded(np.insert(encoded.ids, np.cumsum(encoded.sizes), end_id), encoded.sizes + 1)
 
 
 def id_type(vocabulary: int) -> type:
@@ -79,12 +77,11 @@ def token_counts(docs: DataFrame, tokenizer_file: bytes, row_id: str = "doc_id",
     table = docs.sparkSession.sparkContext.broadcast(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = piece_counter(table.value)
+        encoder = piece_encoder(table.value)
         for batch in batches:
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                texts = [x or "" for x in batch.column(1).slice(block.first, block.rows).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array(counter.count(texts))],
+                    [batch.column(0).slice(block.first, block.rows), pa.array(encoder.count(block))],
                     names=[row_id, "n_tokens"])
 
     source = docs.select(row_id, text)
@@ -145,7 +142,6 @@ def write_tokens(
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 if writer is None:
                     encoder = piece_encoder(table.value)
-                    end = np.array([end_id], dtype=encoder.dtype).tobytes()
                     store, base = fs.FileSystem.from_uri(folder)
                     name = f"{base}/{uuid.uuid4().hex}"
                     store.create_dir(base, recursive=True)
@@ -153,10 +149,8 @@ def write_tokens(
                     index_sink = store.open_output_stream(f"{name}.documents.arrow")
                     index = pa.ipc.new_file(index_sink, DOCUMENTS)
                     first_id = batch.column(0)[block.first].as_py()
-                texts = [x or "" for x in batch.column(1).slice(block.first, block.rows).to_pylist()]
-                encoded = [ids + end for ids in encoder.encode(texts)]
-                writer.add(np.frombuffer(b"".join(encoded), dtype=encoder.dtype))
-                sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // len(end)
+                ids, sizes = with_end(encoder.encode(block), end_id)
+                writer.add(ids)
                 index.write_batch(pa.record_batch(
                     [batch.column(0).slice(block.first, block.rows), pa.array(total + np.cumsum(sizes) - sizes),
                      pa.array(sizes)], schema=DOCUMENTS))

@@ -5,12 +5,15 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlestream.llm import byte_bpe, jobs, length_buckets, token_files
+from candlestream.llm import byte_bpe, jobs, length_buckets, pieces, token_files
+from candlestream.llm.pieces import Encoded, id_lists
+from candlestream.llm.textblocks import text_blocks
 from candlestream.session import new_run_folder
 
 # Made up for the test.
@@ -71,6 +74,38 @@ def test_byte_pairs_equal_the_public_encoder_and_decode_back(docs):
         assert bytes(found.decoded[row_id]) == text.encode()
 
 
+def test_long_texts_and_words_cost_in_proportion():
+    # Made up for the test: one word of 200,000 letters, and a text of over a million tokens.
+    ranks = byte_bpe.read_ranks()
+    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    public = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=table, special_tokens={})
+    deal = random.Random(7)
+    word = "".join(deal.choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    text = " ".join(["some", "wörds", "123", "again,"] * 300_000)
+    texts = pa.array([word, None, text])
+    block, = text_blocks(texts, 1 << 30)
+    ids, sizes = byte_bpe.merger(ranks).encoder.encode(block)
+    assert ids.tolist() == public.encode_ordinary(word) + public.encode_ordinary(text)
+    assert sizes[1] == 0 and sizes[2] > 1_000_000
+    decoded = byte_bpe.decoder(ranks).decode(id_lists(Encoded(ids, sizes)))
+    assert decoded == [word.encode(), b"", text.encode()]
+
+
+def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 500)  # so that the memory is cut down again and again
+    content = token_files.read_tokenizer()
+    tokenizer = token_files.opened_tokenizer(content)
+    signs = [*[" "] * 8, *"\n\t\r\xa0\u3000éß日本aTx1.,'_…\x1c\0\x7f\x85—😀", "the", "'s", "'ll", "<|endoftext|>", "e\u0301"]
+    deal = random.Random(8)
+    texts = ["".join(deal.choices(signs, k=deal.randrange(30))) for _ in range(5000)]
+    encoder = token_files.piece_encoder.__wrapped__(content)
+    for block in text_blocks(pa.array(texts), 1 << 14):
+        ids, sizes = encoder.encode(block)
+        whole = tokenizer.encode_batch(texts[block.first:block.first + block.rows], add_special_tokens=False)
+        assert ids.tolist() == [x for found in whole for x in found.ids]
+        assert sizes.tolist() == encoder.count(block).tolist() == [len(found.ids) for found in whole]
+
+
 def test_token_files_give_back_every_document_in_order(spark, docs):
     content = token_files.read_tokenizer()
     tokenizer = Tokenizer.from_buffer(content)
