@@ -79,7 +79,8 @@ def passing_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that the labelled rows teach."""
     name = free_name(docs, "language")
-    found = language_id.with_language(docs, language_id.language_profiles(docs), result=name)
+    profiles = language_id.language_profiles(docs)
+    found = language_id.with_language(docs, profiles, result=name, limits=language_id.distance_limits(docs, profiles))
     return found.where(F.col(name)["lang_pred"] != language_id.UNKNOWN).drop(name)
 
 

@@ -4,6 +4,9 @@ A profile lists a language's most frequent n-grams (one to three characters, wor
 text's own list is compared with it by the out-of-place distance: the sum over the text's n-grams of how far each lies
 from its place in the profile, with a fixed penalty where the profile lacks it. The nearest profile names the language.
 
+The nearest profile can still be far away. ``distance_limits`` learns how far labelled texts lie from theirs, by the number
+of different n-grams; with these limits, a text in a language that no label teaches gives ``und`` too.
+
 A text without a letter, an empty text and null give ``und`` with score 0. Equal distances go to the language that is
 first in alphabetical order. Repeated rows get the same answer. Without any labelled text every answer is ``und``.
 """
@@ -27,6 +30,8 @@ UNKNOWN = "und"
 CHAR_BITS = 21
 BATCH_CHARS = 1 << 20
 PREDICTION = "lang_pred string, score double"
+#: How much farther than any labelled text of its size a text may lie from the nearest profile.
+MARGIN = 1.15
 
 
 class Profiles(NamedTuple):
@@ -114,11 +119,11 @@ def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", s
     return Profiles(languages, grams, places, size)
 
 
-def nearest_language(text: str | None, profiles: Profiles) -> tuple[str, float]:
-    """The language with the least out-of-place distance; the score is how far the runner-up lies behind, 0 to 1."""
+def distances(text: str | None, profiles: Profiles) -> tuple[np.ndarray, int]:
+    """The out-of-place distance to every language and the number of n-grams compared; none for a text without letters."""
     codes = letter_codes(text or "")
     if not len(codes) or not profiles.languages:
-        return UNKNOWN, 0.0
+        return np.zeros(0, dtype=np.int64), 0
     grams, n = counted(ngrams(codes))
     if len(n) > profiles.size:
         least = np.partition(n, len(n) - profiles.size)[len(n) - profiles.size]
@@ -131,16 +136,51 @@ def nearest_language(text: str | None, profiles: Profiles) -> tuple[str, float]:
         profiles.grams)
     places = profiles.places[at]
     away = np.abs(places - np.arange(len(grams))[:, None])
-    distance = np.where(places == profiles.size, profiles.size, away).sum(axis=0)
+    return np.where(places == profiles.size, profiles.size, away).sum(axis=0), len(grams)
+
+
+def nearest_language(text: str | None, profiles: Profiles, limits: np.ndarray | None = None) -> tuple[str, float]:
+    """The language with the least out-of-place distance; the score is how far the runner-up lies behind, 0 to 1."""
+    distance, grams = distances(text, profiles)
+    if not grams:
+        return UNKNOWN, 0.0
     best = int(np.argmin(distance))
+    if limits is not None and distance[best] > limits[grams.bit_length()] * grams * profiles.size:
+        return UNKNOWN, 0.0
     if len(distance) == 1:
         return profiles.languages[best], 1.0
     second = np.partition(distance, 1)[1]
     return profiles.languages[best], float(1 - distance[best] / second) if second else 0.0
 
 
+def distance_limits(docs: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang") -> np.ndarray:
+    """For texts with up to 1, 3, 7, ... n-grams, the share of the greatest possible distance beyond which they are in no
+    language of ``profiles``: ``MARGIN`` times the greatest of all labelled texts, and no limit where there are none."""
+    table = docs.sparkSession.sparkContext.broadcast(profiles)
+    sizes = profiles.size.bit_length() + 1
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(sizes)
+        for batch in batches:
+            for value in batch.column(0):
+                distance, grams = distances(value.as_py(), table.value)
+                if grams:
+                    at = grams.bit_length()
+                    found[at] = max(found[at], distance.min() / (grams * table.value.size))
+        yield pa.RecordBatch.from_pydict({"size": np.arange(sizes), "away": found})
+
+    labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(text)
+    rows = labelled.mapInArrow(farthest, "size long, away double").groupBy("size").agg(F.max("away").alias("away"))
+    limits = np.ones(sizes)
+    for row in rows.collect():  # one row per power of two
+        if row.away:
+            limits[row.size] = MARGIN * row.away
+    return limits
+
+
 def with_language(
-    docs: DataFrame, profiles: Profiles, text: str = "text", result: str = "language", keep: list[str] | None = None
+    docs: DataFrame, profiles: Profiles, text: str = "text", result: str = "language", keep: list[str] | None = None,
+    limits: np.ndarray | None = None,
 ) -> DataFrame:
     """``docs`` with a struct column ``result`` of the predicted language and its score, from whole texts alone."""
     at = docs.columns.index(text)
@@ -149,7 +189,7 @@ def with_language(
 
     def predict(batch: pa.RecordBatch) -> pa.StructArray:
         texts = pc.fill_null(batch.column(at), "")
-        found = [nearest_language(x.as_py(), table.value) for x in texts]
+        found = [nearest_language(x.as_py(), table.value, limits) for x in texts]
         languages, scores = zip(*found)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                           names=fields.names)

@@ -237,7 +237,9 @@ def edge_shares(paths: DataFrame) -> DataFrame:
                                                  names=[*NODE, "n_leaves", "saved"])
 
     order = F.transform("path", lambda edge: edge["n1"]).alias("order")
-    by_path = paths.select("path", "leaf", order).repartitionByRange("order").sortWithinPartitions("order")
+    # Many conversations can share all their edges; the id lets a range end among them.
+    by_path = paths.select("path", "leaf", "conv_id", order).repartitionByRange("order", "conv_id").sortWithinPartitions(
+        "order", "conv_id")
     shares = by_path.select("path", "leaf").mapInArrow(run, "n1 long, n2 long, n_leaves long, saved long")
     return shares.groupBy(*NODE).agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved").alias("saved"))
 
@@ -286,7 +288,7 @@ def conversation_trie(
         "conv_id", F.struct("depth", *NODE, saving).alias("edge"))
     on_way = distinct.join(steps, "conv_id").groupBy("conv_id").agg(F.array_sort(F.collect_list("edge")).alias("path"))
     paths = saved(distinct.join(on_way, "conv_id", "left").select(
-        "leaf", F.coalesce("path", F.array().cast(on_way.schema["path"].dataType)).alias("path")))
+        "conv_id", "leaf", F.coalesce("path", F.array().cast(on_way.schema["path"].dataType)).alias("path")))
     shares = edge_shares(paths.where(F.size("path") > 0)).join(edges, NODE).select(
         "members", "n_convs", "n_leaves", "saved", "before")
 

@@ -84,6 +84,47 @@ def test_languages_by_rank_order(spark):
     assert language_id.nearest_language("the house", empty) == ("und", 0.0)
 
 
+def number(gram):
+    """The n-gram as a whole number, by which ties are broken."""
+    return sum(ord(char) << language_id.CHAR_BITS * i for i, char in enumerate(reversed(gram)))
+
+
+def plain_language(text, profiles):
+    """The same answer by lists and a loop."""
+    letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    grams = Counter(letters[i:i + n] for n in (1, 2, 3) for i in range(len(letters) - n + 1))
+    grams = {g: n for g, n in grams.items() if g.strip() and not (len(g) == 3 and g[1] == " ")}
+    top = sorted(grams, key=lambda g: (-grams[g], number(g)))[:language_id.PROFILE_SIZE]
+    away = {lang: sum(abs(i - place[g]) if g in place else language_id.PROFILE_SIZE for i, g in enumerate(top))
+            for lang, place in profiles.items()}
+    return min(sorted(away), key=away.get)
+
+
+def test_languages_equal_a_plain_version(spark, data_dir):
+    docs = pd.read_parquet(f"{data_dir}/sf0.001/documents.parquet").dropna(subset=["text"])
+    profiles = language_id.language_profiles(spark.createDataFrame(docs[["text", "lang"]]))
+    places = {lang: {} for lang in profiles.languages}
+    for gram, row in zip(profiles.grams.tolist(), profiles.places):
+        text = "".join(chr(gram >> language_id.CHAR_BITS * i & (1 << language_id.CHAR_BITS) - 1) for i in (2, 1, 0)).strip("\0")
+        for lang, place in zip(profiles.languages, row):
+            if place < profiles.size:
+                places[lang][text] = place
+    asked = [text for text in docs.text if re.search("[a-z]", text)]
+    assert [language_id.nearest_language(x, profiles)[0] for x in asked] == [plain_language(x, places) for x in asked]
+
+
+def test_untaught_languages_are_rejected_and_taught_texts_kept(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("lang = 'en' or lang is null")
+    # Polish and Russian sentences made up for the test.
+    foreign = ["W tym roku zima przyszła wcześnie i mieszkańcy miasta musieli przygotować się na długie miesiące mrozu, a "
+               "dzieci cieszyły się ze śniegu, który leżał na wszystkich dachach i ulicach aż do wiosny.",
+               "В этом году зима пришла рано, и жители города должны были готовиться к долгим месяцам мороза."]
+    extra = spark.createDataFrame([(-i, text) for i, text in enumerate(foreign, 1)], "doc_id long, text string")
+    kept = {r.doc_id for r in jobs.in_known_language(spark, docs.unionByName(extra, True), "").select("doc_id").collect()}
+    taught = {r.doc_id for r in docs.where("lang = 'en' and text rlike '[a-z]'").select("doc_id").collect()}
+    assert taught <= kept and not kept & {-1, -2}
+
+
 def test_held_out_documents_get_their_language_and_quality(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     truth = pd.read_parquet(f"{tables}/documents.parquet")[["doc_id", "lang"]].merge(
