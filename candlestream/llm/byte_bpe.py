@@ -33,7 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LONG_WORD = 64
 MERGED_AT_ONCE = 20_000
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 DECODE_TOKENS = 1 << 18
 
 #: A row's spot is its word's number times 2**32 plus the token's place in the word.

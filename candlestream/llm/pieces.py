@@ -19,10 +19,10 @@ import pyarrow as pa
 from .textblocks import SPACE, Block, per_text, span_hashes
 
 #: Pieces that a worker remembers, at most; the older half is dropped beyond it, which changes speed but no result.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: Longer pieces, such as texts without any space, are encoded anew each time and not remembered.
 LONG_PIECE = 64
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BYTE = np.arange(256)
 _WORD = ((_BYTE | 32) >= ord("a")) & ((_BYTE | 32) <= ord("z")) | (_BYTE >= ord("0")) & (_BYTE <= ord("9"))
