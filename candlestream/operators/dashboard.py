@@ -6,7 +6,7 @@ The panels read the price as ``close``. "Latest" is per asset and by the update
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestream.functions.recency import recency
@@ -112,6 +112,14 @@ def sample_rows(updates: DataFrame, n: int = 10) -> DataFrame:
     return updates.select(*TYPED_COLUMNS).orderBy("id").limit(n)
 
 
+def asset_samples(updates: DataFrame, k: int = 20) -> DataFrame:
+    """``k`` updates of every asset (all if it has fewer), evenly chosen and the same on every run: those whose ids have
+    the smallest hashes. Each task keeps its own ``k`` per asset before the shuffle, so a busy asset costs no more."""
+    by_hash = Window.partitionBy("asset_name").orderBy(F.xxhash64("id"), "id")
+    place = F.row_number().over(by_hash).alias("place")
+    return updates.select(*TYPED_COLUMNS, place).where(F.col("place") <= k)
+
+
 def asset_lookup(updates: DataFrame, asset: str = "bitcoin") -> DataFrame:
     """All updates of one asset, matched exactly; on a table partitioned by asset_name the read is pruned."""
     return updates.where(F.col("asset_name") == F.lit(asset)).select(*TYPED_COLUMNS)
@@ -171,8 +179,6 @@ def price_change_24h(updates: DataFrame, now: Column | None = None) -> DataFrame
 
 
 def _top_per_day(daily: DataFrame, value: Column, name: str, k: int) -> DataFrame:
-    from pyspark.sql import Window
-
     ranked = daily.select(F.col("bucket").alias("day"), "asset_name", value.alias(name)).where(F.col(name).isNotNull())
     w = Window.partitionBy("day").orderBy(F.col(name).desc(), F.col("asset_name").asc())
     return (

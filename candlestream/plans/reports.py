@@ -211,6 +211,11 @@ def sample_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return dashboard.sample_rows(_updates(spark, tables_dir), n)
 
 
+def asset_samples(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """A repeatable, even sample of every asset's updates."""
+    return dashboard.asset_samples(_updates(spark, tables_dir), k)
+
+
 def asset_lookup(spark: SparkSession, tables_dir: str, asset: str = "bitcoin") -> DataFrame:
     """All stored updates of one asset."""
     return dashboard.asset_lookup(_updates(spark, tables_dir), asset)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestream.operators import candles, changes
+from candlestream.operators import candles, changes, dashboard, digests
 from candlestream.operators import frames as fr
 from candlestream.operators import offsets, publish
 from candlestream.operators import wire
@@ -141,6 +141,44 @@ def fan_out_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/shown").drop(store.BATCH)
 
 
+def sink_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs both sinks over one topic stream and returns a digest of the decoded rows that each batch of each sink holds.
+
+    The processing clock differs between sinks and is left out. Digests add up over batches, so the sinks agree if their
+    sums do, however the stream was cut into batches.
+    """
+    use_utc(spark)
+    run = new_run_folder(spark, "sink-digests")
+    queries = si.start_fan_out(
+        spark, landed_topic(tables_dir), f"{run}/table", f"{run}/rejects", f"{run}/shown", f"{run}/checkpoint",
+        console=DRAIN, table=DRAIN,
+    )
+    si.await_fan_out(queries, drain=True)
+    return batch_digests(spark, f"{run}/table", "table").unionByName(batch_digests(spark, f"{run}/shown", "console"))
+
+
+def batch_digests(spark: SparkSession, sink_dir: str, sink: str) -> DataFrame:
+    """One digest per batch of a sink's folder, over its rows with an id."""
+    rows = spark.read.parquet(sink_dir).where(F.col("id").isNotNull())
+    return rows.groupBy(store.BATCH).agg(*digests.digest_columns(list(WIRE_FIELDS))).select(
+        F.lit(sink).alias("sink"), F.col(store.BATCH).cast("long").alias(store.BATCH), "n_rows", "hash_sum", "hash_xor")
+
+
+def store_by_time(updates: DataFrame, table_dir: str, rows_per_file: int = 1_000_000) -> None:
+    """Writes the table in files that each hold one range of collection times, so that a reader of a time range skips
+    all other files by their least and greatest values."""
+    files = max(1, updates.count() // rows_per_file)
+    updates.repartitionByRange(files, "collected_at", "id").sortWithinPartitions("collected_at").write.parquet(table_dir)
+
+
+def recent_prices_by_time(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """The prices of the last hour from a table clustered by collection time."""
+    use_utc(spark)
+    table = new_run_folder(spark, "by-time")
+    store_by_time(tables.assets(spark, tables_dir), table, rows_per_file)
+    return dashboard.recent_prices(spark.read.parquet(table))
+
+
 def _drain(query) -> None:
     query.awaitTermination()
 

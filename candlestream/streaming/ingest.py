@@ -8,6 +8,7 @@ replayed micro-batch harmless; progress lives in one durable checkpoint per quer
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -24,6 +25,7 @@ from candlestream.sources.topic import publish_batch, read_topic_stream
 ID_KEY = ("id",)
 #: How often two running sinks are looked at, to end one when the other has stopped.
 POLL_SECONDS = 1
+PRINTED_AT_ONCE = 1000
 
 
 class TopicPublisher:
@@ -44,8 +46,10 @@ class TopicPublisher:
 
 
 def _print_rows(rows: Iterable[Row]) -> None:
-    for row in rows:
-        print(row[0], flush=True)
+    """Prints the rows in blocks of whole lines."""
+    lines = iter(rows)
+    while block := [row[0] for row in islice(lines, PRINTED_AT_ONCE)]:
+        print("\n".join(block), flush=True)
 
 
 def print_all(rows: DataFrame) -> None:

@@ -74,10 +74,11 @@ def test_second_backfill_changes_nothing(spark, data_dir):
     assert counts[0] == counts[1] and min(counts[0]) > 0
 
 
-def test_console_prints_every_row(spark, capfd):
-    streams.print_all(spark.range(50).repartition(3))
-    printed = [x for x in capfd.readouterr().out.splitlines() if x.startswith('{"id":')]
-    assert len(printed) in (0, 50)  # workers may keep an output of their own, never a part of the rows
+def test_console_prints_every_row(capsys):
+    rows = [(f"line {i}",) for i in range(2 * streams.PRINTED_AT_ONCE + 7)]
+    streams._print_rows(iter(rows))
+    streams._print_rows(iter([]))
+    assert capsys.readouterr().out.splitlines() == [row[0] for row in rows]
 
 
 def test_sinks_end_together_after_an_earlier_stream(spark, data_dir):
