@@ -52,9 +52,14 @@ FURNITURE_NAMES = frozenset(
     "cookies copyright dialog footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo recommended related search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Words that go with such names; inside an article, a name with any other word ("related-work") marks its subject.
+FILLER_NAMES = frozenset(
+    "area banner bar block body bottom box button buttons card cards column container content form frame group head inline "
+    "inner item items left link links list main more news notice outer page panel post posts right row section site slot "
+    "stories story text title top unit wrap wrapper".split())
 COMMENT_NAMES = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
 
-MAX_DEPTH = 5
+MAX_DEPTH = 6
 MIN_BLOCKS = 2
 
 
@@ -76,14 +81,19 @@ class Container(NamedTuple):
 
 def entered(outer: Container, name: str, attributes: str) -> Container:
     """The state inside a container element that opens in ``outer``."""
-    named = {w for found in NAMED.findall(attributes) for w in WORD.findall("".join(found).lower())}
+    labels = [WORD.findall(label) for found in NAMED.findall(attributes) for label in "".join(found).lower().split()]
+    named = {w for words in labels for w in words}
+    if outer.article:
+        marks = any(set(words) & FURNITURE_NAMES and set(words) <= FURNITURE_NAMES | FILLER_NAMES for words in labels)
+    else:
+        marks = bool(named & FURNITURE_NAMES)
     article = outer.article or name in ("article", "main")
     furniture = outer.furniture
     if name in ("article", "main", "body") and furniture < 2:
         furniture = 0
     elif name in FURNITURE or (name == "header" and not outer.article):
         furniture = 2
-    elif named & FURNITURE_NAMES and name != "body" and not (outer.article and name == "header"):
+    elif marks and name != "body" and not (outer.article and name == "header"):
         furniture = max(furniture, 1)
     if named & COMMENT_NAMES and name != "body":
         furniture = 2
@@ -134,10 +144,12 @@ def text_blocks_of(html: str) -> list[TextBlock]:
 
 
 def features(blocks: list[TextBlock]) -> np.ndarray:
-    """One row per block: words and link density of the block, the one before and the one after, and its place."""
+    """One row per block: words and link density of the block, the one before and the one after, whether it is furniture
+    or in the article, and whether it lies outside an article that the page has."""
     own = np.array([(b.words, b.linked / b.words) for b in blocks], dtype=float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    place = np.array([(b.furniture, b.article) for b in blocks], dtype=float).reshape(-1, 2)
+    marked = any(b.article and not b.furniture for b in blocks)
+    place = np.array([(b.furniture, b.article, marked and not b.article) for b in blocks], dtype=float).reshape(-1, 3)
     return np.column_stack([own, np.vstack([edge, own[:-1]])[:len(own)], np.vstack([own[1:], edge])[:len(own)], place])
 
 

@@ -43,6 +43,17 @@ can still be ordered at the desk, and they will be brought down within the hour.
 <a href="/m">Map of the house</a></div><div>Library of the town</div><div><a href="/i">Imprint</a></div></body>""",
     """<body><article><h1>+ Ferry late</h1><p>+ The morning ferry left an hour late because of fog over the whole bay.</p><p>+ Nobody
 minded.</p></article><div><a href="/n">Next story</a></div></body>""",
-    """<body><main><p>+ Tonight</p><p><a href="/t">Tickets for all shows</a></p><p>+ The choir sings old songs from the islands, and entry is free
-for children.</p><p>+ Doors open early.</p><p><a href="/m">More concerts</a></p></main></body>""",
+    """<body><main><p>+ Tonight</p><p><a href="/t">+ Tickets for all shows</a></p><p>+ The choir sings old songs from the islands, and entry is free
+for children.</p><p>+ Doors open early.</p><p><a href="/m">+ All concerts of the year</a></p></main></body>""",
+    """<body><div>This site stores small files on your device so that it works as it should.</div><div><a href="/">Herald</a></div>
+<article><h1>+ Bridge report out</h1><p>+ The committee says that the old bridge can stay open for ten more years.</p><p><a href="/r">+ Read
+the full report of the committee</a></p><ul><li><a href="/1">+ Part one: the piers</a></li><li><a href="/2">+ Part two: the road</a></li></ul>
+<p>+ Work begins in May.</p></article><div>All texts and pictures belong to the Herald and its writers, ask before you copy.</div></body>""",
+    """<body><article><p><a href="/s">+ The study</a></p><p>+ Bees find their way home by the sun, and on cloudy days by the shape of the
+land below them.</p><p><a href="/d">+ Data of all flights</a></p></article><p>You have read two of five free stories this month.</p>
+<p>Printed on paper from old forests, delivered by bicycle in the whole town.</p></body>""",
+    "+ A text file without any markup is one long block of words, and all of it is what its writer wanted to say.",
+    "+ Notes from the meeting of the garden club",
+    "<p>+ The well dried up in August.</p><p>+ It took the village three weeks to dig a deeper one, and everybody helped.</p>",
+    "<body><p>+ Snow fell on the pass all night, so the bus to the upper valley waits for the plough.</p></body>",
 ]

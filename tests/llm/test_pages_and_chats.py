@@ -1,5 +1,7 @@
 """Main text of pages and roles of chats on made-up pages and transcripts."""
 
+import re
+
 from candlestream.llm import chat_roles, html_text
 from candlestream.llm.sample_pages import SAMPLE_PAGES
 
@@ -73,3 +75,20 @@ def test_lines_with_a_colon_inside_a_turn_stay_whole(spark):
     sure = model._replace(features=[x * 0 for x in model.features], start=model.start * 0, change=model.change * 0 - 99)
     sure.change[:, inside] = 0
     assert chat_roles.turns_of("Ann: hi\nNote: stay", sure)[0][1] == "hi\nNote: stay"
+
+
+def test_plain_notices_go_and_linked_paragraphs_stay():
+    # Made up for the test: furniture whose names say nothing, and article blocks that look like furniture.
+    tree = html_text.grown(*html_text.labelled_blocks(html_text.SAMPLE_PAGES))
+    page = ("<body><div class='x1'>We use cookies to make this site better for all our readers.</div><article><h1>Roads</h1>"
+            "<p>The committee met on Monday and talked for a long time about roads.</p>"
+            "<p><a href='r'>Read the full report of the committee</a></p>"
+            "<div class='related-work'>Earlier studies of roads came to other results in the north.</div>"
+            "<ul><li><a href='1'>Part one</a><li>Part two</ul><div class='related-posts'><a href='2'>More roads</a></div>"
+            "</article><div class='x2'>Copyright 2024 by the paper, all rights reserved.</div></body>")
+    assert html_text.main_text(page, tree).split("\n\n") == [
+        "Roads", "The committee met on Monday and talked for a long time about roads.",
+        "Read the full report of the committee", "Earlier studies of roads came to other results in the north.",
+        "Part one", "Part two"]
+    used = repr(tree).replace("np.float64", "")
+    assert re.search(r"\((0|2|4), ", used)  # a number of words decides somewhere
