@@ -27,6 +27,13 @@ def final_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.final_candles(_updates(spark, tables_dir))
 
 
+def stored_candles(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Final candles written once and read back, for series that go over them several times."""
+    folder = new_run_folder(spark, "final-candles")
+    final_candles(spark, tables_dir).select("asset_name", "timestamp", *columns).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def closed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per candle that received a closing update."""
     return candles.closed_candles(_updates(spark, tables_dir))
@@ -69,37 +76,37 @@ def vwap_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candle_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simple and log return of each candle against the previous one of its asset."""
-    return series.candle_returns(final_candles(spark, tables_dir))
+    return series.candle_returns(stored_candles(spark, tables_dir, "close"))
 
 
 def moving_average_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20-candle simple moving average of the close per asset."""
-    return series.moving_average_close(final_candles(spark, tables_dir), 20)
+    return series.moving_average_close(stored_candles(spark, tables_dir, "close"), 20)
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample standard deviation of the last 60 log returns per asset."""
-    return series.rolling_volatility(final_candles(spark, tables_dir), 60)
+    return series.rolling_volatility(stored_candles(spark, tables_dir, "close"), 60)
 
 
 def ewma_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exponential moving average of the close per asset, alpha 2/21."""
-    return series.ewma_close(final_candles(spark, tables_dir))
+    return series.ewma_close(stored_candles(spark, tables_dir, "close"))
 
 
 def price_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candles that open more than one percent away from the previous close."""
-    return series.price_jumps(final_candles(spark, tables_dir))
+    return series.price_jumps(stored_candles(spark, tables_dir, "open", "close"))
 
 
 def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each asset's deepest fall from an earlier peak."""
-    return series.max_drawdown(final_candles(spark, tables_dir))
+    return series.max_drawdown(stored_candles(spark, tables_dir, "close"))
 
 
 def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading on the crossing of two moving averages against holding, per asset."""
-    return series.crossover_backtest(final_candles(spark, tables_dir))
+    return series.crossover_backtest(stored_candles(spark, tables_dir, "close"))
 
 
 def range_forecast(spark: SparkSession, tables_dir: str, days: int = 21) -> DataFrame:
@@ -114,12 +121,12 @@ def range_forecast(spark: SparkSession, tables_dir: str, days: int = 21) -> Data
 
 def missing_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of minutes without candles inside each asset's span."""
-    return series.missing_candles(final_candles(spark, tables_dir))
+    return series.missing_candles(stored_candles(spark, tables_dir))
 
 
 def filled_minute_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A candle for every minute of each asset's span, gaps filled flat from the last close."""
-    return series.filled_minute_candles(final_candles(spark, tables_dir))
+    return series.filled_minute_candles(stored_candles(spark, tables_dir, "open", "high", "low", "close", "volume", "trades"))
 
 
 def top_movers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
