@@ -1,12 +1,14 @@
 """Exact duplicate removal with radix tries, on texts compared without white space.
 
 Every task first folds equal texts of a batch into one, so a text that makes up a large share of all rows reaches the
-next step as a few rows. The folded texts are then dealt out by length and content hash, and each run of equal length
-and hash is inserted, byte for byte, into a compressed radix trie whose terminal nodes hold the owner: the row with the
-most code points in its original text, then the smallest id. Runs arrive in sorted order, so a task holds the trie of
-one run at a time and Spark's sort spills the rest. At last each document looks up its owner by the text's digest.
-
-Null counts as the empty text. Every row is returned, dropped ones too; repeated rows of one id form a group.
+next step as a few rows. The folded texts are then dealt out by length and content hash. Each partition inserts its
+texts, byte for byte, into one compressed radix trie whose terminal nodes hold the owner: the row with the most code
+points in its original text, then the smallest id. Texts arrive in byte order, so every subtree beside the path of the
+latest text is finished; when the trie grows beyond its memory, finished subtrees leave it as results. At last each
+document looks up its owner by the text's digest.
+
+Null counts as the empty text. Every row is returned, dropped ones too; repeated rows of one id form a group, and a row
+without an id comes after all others of its length.
 """
 
 from __future__ import annotations
@@ -22,19 +24,31 @@ from pyspark.sql import functions as F
 SPACES = b" \t\n\v\f\r"
 
 
+#: Memory of the trie's edges and nodes at which finished subtrees leave it.
+HELD_BYTES = 32 << 20
+NODE_BYTES = 500
+
+
+def place(chars: int, row_id: int | None) -> tuple:
+    """Sorts the rows of one text; the first is the owner."""
+    return -chars, row_id is None, row_id or 0
+
+
 class RadixTrie:
     """A compressed trie of byte strings; each terminal node holds [code points, id, rows] of the best row so far."""
 
     def __init__(self) -> None:
         self.root: list = [{}, None]
+        self.held = 0
 
-    def add(self, key: bytes, chars: int, row_id: int, rows: int) -> None:
+    def add(self, key: bytes, chars: int, row_id: int | None, rows: int) -> None:
         node, at = self.root, 0
         while at < len(key):
             edge = node[0].get(key[at])
             if edge is None:
                 leaf = [{}, None]
                 node[0][key[at]] = (key[at:], leaf)
+                self.held += len(key) - at + NODE_BYTES
                 node, at = leaf, len(key)
                 break
             label, child = edge
@@ -44,23 +58,39 @@ class RadixTrie:
             shared = shared_length(label, key[at:at + len(label)])
             split = [{label[shared]: (label[shared:], child)}, None]
             node[0][key[at]] = (label[:shared], split)
+            self.held += NODE_BYTES
             node, at = split, at + shared
         best = node[1]
         if best is None:
             node[1] = [chars, row_id, rows]
         else:
-            if (-chars, row_id) < (-best[0], best[1]):
-                best[0], best[1] = chars, row_id
+            if place(chars, row_id) < place(*best[:2]):
+                best[:2] = chars, row_id
             best[2] += rows
 
-    def owners(self) -> Iterator[tuple[bytes, int, int, int]]:
-        """Each stored string with its owner's code points and id, and its number of rows."""
-        stack = [(b"", self.root)]
+    def take(self, latest: bytes | None = None) -> Iterator[tuple[bytes, int | None, int]]:
+        """Removes the stored strings but ``latest``; gives each one's SHA-256 digest, owner and number of rows.
+
+        A shared edge is hashed once for all strings below it. The path to ``latest`` stays, so that later strings can
+        still join it.
+        """
+        off = -1
+        stack = [(hashlib.sha256(), self.root, off if latest is None else 0)]
         while stack:
-            prefix, (edges, best) = stack.pop()
-            if best is not None:
-                yield prefix, *best
-            stack.extend((prefix + label, child) for label, child in edges.values())
+            state, node, at = stack.pop()
+            edges, best = node
+            if best is not None and (at == off or at < len(latest)):
+                yield state.digest(), best[1], best[2]
+                node[1] = None
+            for first, (label, child) in list(edges.items()):
+                below = state.copy()
+                below.update(label)
+                if at != off and latest.startswith(label, at):
+                    stack.append((below, child, at + len(label)))
+                else:
+                    stack.append((below, child, off))
+                    del edges[first]
+                    self.held -= len(label) + NODE_BYTES
 
 
 def shared_length(a: bytes, b: bytes) -> int:
@@ -92,7 +122,7 @@ def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row_id, text, chars in zip(batch.column(0).to_pylist(), batch.column(1),
                                        pc.utf8_length(batch.column(1)).to_pylist()):
             held = best.setdefault(squeezed(text.as_py()), [-1, 0, 0])
-            if held[0] < 0 or (-(chars or 0), row_id) < (-held[0], held[1]):
+            if held[0] < 0 or place(chars or 0, row_id) < place(*held[:2]):
                 held[0], held[1] = chars or 0, row_id
             held[2] += 1
         keys = list(best)
@@ -101,34 +131,27 @@ def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["squeezed", "chars", "id", "n"])
 
 
-def _trie_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Owners of the texts of a sorted partition, one trie for each run of equal length and hash."""
-    names = ["digest", "keep_id", "group_size"]
-
-    def made() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.binary()), *(pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2))],
-            names=names)
-        rows.clear()
-        return batch
+def trie_owners(batches: Iterator[pa.RecordBatch], held_bytes: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """Owners of the texts of a partition in byte order, through one trie that sheds its finished subtrees."""
 
-    def close() -> None:
-        rows.extend((hashlib.sha256(key).digest(), row_id, n) for key, _, row_id, n in trie.owners())
+    def made(found: list[tuple[bytes, int | None, int]]) -> pa.RecordBatch:
+        digests, ids, sizes = zip(*found)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(digests, pa.binary()), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())],
+            names=["digest", "keep_id", "group_size"])
 
-    trie, run = RadixTrie(), None
-    rows: list[tuple[bytes, int, int]] = []
+    trie, limit = RadixTrie(), held_bytes
     for batch in batches:
-        columns = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
-        for length, code, key, chars, row_id, n in zip(*columns):
-            if run != (length, code):
-                close()
-                trie, run = RadixTrie(), (length, code)
+        for key, chars, row_id, n in zip(*(batch.column(i).to_pylist() for i in range(4))):
             trie.add(key, chars, row_id, n)
-        if rows:
-            yield made()
-    close()
-    if rows:
-        yield made()
+            if trie.held > limit:
+                done = list(trie.take(key))
+                if done:
+                    yield made(done)
+                limit = max(held_bytes, 2 * trie.held)  # a text longer than the limit is not walked at every step
+    rest = list(trie.take())
+    if rest:
+        yield made(rest)
 
 
 def text_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,10 +159,8 @@ def text_owners(docs: DataFrame, row_id: str = "doc_id", text: str = "text") ->
     return (
         docs.select(F.col(row_id).cast("long"), F.col(text))
         .mapInArrow(_folded, "squeezed binary, chars long, id long, n long")
-        .select(F.octet_length("squeezed").alias("length"), F.xxhash64("squeezed").alias("code"), "squeezed", "chars",
-                "id", "n")
-        .repartition("length", "code").sortWithinPartitions("length", "code")
-        .mapInArrow(_trie_owners, "digest binary, keep_id long, group_size long")
+        .repartition(F.octet_length("squeezed"), F.xxhash64("squeezed")).sortWithinPartitions("squeezed")
+        .mapInArrow(trie_owners, "digest binary, keep_id long, group_size long")
     )
 
 
@@ -147,5 +168,5 @@ def exact_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text"
     """One row per document: ``id``, the row that stays, its group's size, whether it is kept, and the text's digest."""
     digests = docs.select(F.col(row_id).cast("long"), F.col(text)).mapInArrow(_digests, "id long, digest binary")
     return digests.join(text_owners(docs, row_id, text), "digest").select(
-        "id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+        "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -5,6 +5,7 @@ import random
 import re
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -48,9 +49,29 @@ def test_trie_splits_edges_and_keeps_the_best_row():
     keys = [b"", b"road", b"roads", b"ro", b"river", b"road", b"x" * 100_000, b"x" * 99_999]
     for row_id, key in enumerate(keys):
         trie.add(key, 9 - row_id if key == b"road" else 1, row_id, 1)
-    assert {key: (row_id, n) for key, _, row_id, n in trie.owners()} == {
-        b"": (0, 1), b"road": (1, 2), b"roads": (2, 1), b"ro": (3, 1), b"river": (4, 1), b"x" * 100_000: (6, 1),
-        b"x" * 99_999: (7, 1)}
+    owners = {b"": (0, 1), b"road": (1, 2), b"roads": (2, 1), b"ro": (3, 1), b"river": (4, 1), b"x" * 100_000: (6, 1),
+              b"x" * 99_999: (7, 1)}
+    assert trie.held < 100_000 + 20 * exact_dedup.NODE_BYTES  # the two long strings share their edge
+    assert {digest: (row_id, n) for digest, row_id, n in trie.take()} == {
+        hashlib.sha256(key).digest(): found for key, found in owners.items()}
+    assert trie.held == 0
+
+
+def test_finished_subtrees_leave_the_trie_and_no_row_is_lost():
+    deal = random.Random(8)
+    openings = [bytes(deal.choices(b"abc", k=400)) for _ in range(20)]
+    keys = sorted(deal.choice(openings)[:deal.randint(0, 400)] + bytes(deal.choices(b"ab", k=3)) for _ in range(5000))
+    rows = [(key, 5, deal.choice([None, *range(50)]), 1) for key in keys]
+    batches = [pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[i:i + 700])], names=["k", "c", "i", "n"])
+               for i in range(0, len(rows), 700)]
+    found = list(exact_dedup.trie_owners(iter(batches), held_bytes=20_000))
+    assert len(found) > 10  # subtrees left before the end
+    owners: dict = {}
+    for key, _, row_id, _ in rows:
+        best, n = owners.get(key, (None, 0))
+        owners[key] = (row_id if best is None else min(best, best if row_id is None else row_id), n + 1)
+    assert sorted((x["digest"], x["keep_id"], x["group_size"]) for batch in found for x in batch.to_pylist()) == sorted(
+        (hashlib.sha256(key).digest(), *best) for key, best in owners.items())
 
 
 def plain_fingerprint(text: str | None) -> int:
