@@ -42,3 +42,8 @@ def forecast_ranges(ranges: DataFrame, model: PipelineModel, after: datetime) ->
     """Each hour later than ``after`` with its range, the range before it and the forecast, which is never negative."""
     return model.transform(ranges.where(F.col("bucket") > F.lit(after))).select(
         "asset_name", "bucket", "actual_pct", "last_pct", F.greatest("_forecast", F.lit(0.0)).alias("forecast_pct"))
+
+
+def repeated_ranges(ranges: DataFrame) -> DataFrame:
+    """Each hour with its range and the range before it, which is also the forecast."""
+    return ranges.select("asset_name", "bucket", "actual_pct", "last_pct", F.col("last_pct").alias("forecast_pct"))

@@ -110,11 +110,16 @@ def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_forecast(spark: SparkSession, tables_dir: str, days: int = 21) -> DataFrame:
-    """Forecasts of the hourly price ranges of the last ``days`` days by a stored model of all hours before them."""
+    """Forecasts of the hourly price ranges of the last ``days`` days by a stored model of all hours before them.
+
+    A table without earlier hours has nothing to learn from; there the forecast is the last range.
+    """
     folder = new_run_folder(spark, "range-forecast")
     forecast.hourly_ranges(candles_hourly(spark, tables_dir)).write.parquet(f"{folder}/ranges")
     ranges = spark.read.parquet(f"{folder}/ranges")
     cut = ranges.select(F.max("bucket") - F.make_dt_interval(F.lit(days))).first()[0]
+    if ranges.where(F.col("bucket") <= F.lit(cut)).isEmpty():
+        return forecast.repeated_ranges(ranges)
     forecast.learn_range_model(ranges, cut).save(f"{folder}/model")
     return forecast.forecast_ranges(ranges, PipelineModel.load(f"{folder}/model"), cut)
 

@@ -111,22 +111,24 @@ def backfill_frames_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_latest(spark, f"{run}/table", ASSETS_SCHEMA, ("id",))
 
 
-def merge_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """The table after upserting the decodable messages into ``stored`` by id (latest broker copy wins)."""
-    return store.merge(stored, publish.stored_rows(messages), ("id",), publish.TABLE_COLUMNS)
+def upsert_messages(stored: DataFrame, messages: DataFrame, changes_dir: str, rejects_dir: str) -> DataFrame:
+    """The table after upserting the decodable messages into ``stored`` by id (latest broker copy wins).
 
+    Only the messages' rows are written, as a batch at ``changes_dir``, and corrupt datums at ``rejects_dir``; running it
+    again replaces both. Readers see ``stored`` with the batch laid over it.
+    """
+    store.write_batch(publish.stored_rows(messages), changes_dir, 0)
+    store.write_batch(wire.corrupt_records(messages), rejects_dir, 0)
+    written = store.read_all(stored.sparkSession, changes_dir, ASSETS_SCHEMA, publish.VERSION_TYPE)
+    return store.merge(stored, written, ("id",), publish.TABLE_COLUMNS)
 
-def upsert_messages_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the topic's typed updates into the stored assets table, writes the new table version and reads it.
 
-    Corrupt datums go to a rejects table beside it.
-    """
+def upsert_messages_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the topic's typed updates into the stored assets table; corrupt datums go to a rejects table."""
     use_utc(spark)
     run = new_run_folder(spark, "upsert")
-    messages = tables.asset_messages(spark, tables_dir)
-    store.write_batch(merge_messages(tables.assets(spark, tables_dir), messages), f"{run}/table", 0)
-    store.write_batch(wire.corrupt_records(messages), f"{run}/rejects", 0)
-    return store.read_latest(spark, f"{run}/table", ASSETS_SCHEMA, ("id",))
+    return upsert_messages(tables.assets(spark, tables_dir), tables.asset_messages(spark, tables_dir),
+                           f"{run}/changes", f"{run}/rejects")
 
 
 def fan_out_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:

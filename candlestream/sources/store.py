@@ -127,19 +127,13 @@ def insert_new(
 
 
 def merge(stored: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Upsert ``changes`` into ``stored``: a change replaces the stored row of its key, other rows stay as they are.
+    """``stored``, which has one row per key, with ``changes`` upserted: a change replaces the stored row of its key.
 
-    ``changes`` may hold several copies of a key with a ``_version``; the greatest wins. One aggregation on the key,
-    partial before the shuffle.
+    ``changes`` is a batch as ``read_all`` gives it and may hold several copies of a key; the greatest version wins.
+    Other stored rows pass through an anti join on the keys, so a small batch never shuffles the table.
     """
-    no_version = F.lit(None).cast(changes.schema[VERSION].dataType)
-    old = stored.select(*columns, F.lit(0).alias("_src"), no_version.alias(VERSION))
-    new = changes.select(*columns, F.lit(1).alias("_src"), F.col(VERSION))
-    value_cols = [c for c in columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.struct(F.col("_src"), F.col(VERSION)))
-    return old.unionByName(new).groupBy(*keys).agg(best.alias("_row")).select(
-        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns]
-    )
+    untouched = stored.select(*columns).join(changes.select(*keys), list(keys), "left_anti")
+    return untouched.select(*columns).unionByName(latest(changes, keys, columns))
 
 
 def compact(spark: SparkSession, table_dir: str, out_dir: str, schema: T.StructType, keys: Sequence[str],

@@ -125,7 +125,8 @@ class KeyedUpsert:
 
 class HourlyFromCandles:
     """Micro-batch writer that upserts changed final candles, then rebuilds every hour they touch from the stored
-    final candles and upserts those hours. Only the touched hours are read back and rolled up."""
+    final candles and upserts those hours. Only the touched hours are rolled up, and files or row groups of candles
+    outside the time they span are skipped."""
 
     def __init__(self, candles_dir: str, hours_dir: str):
         self.candles_dir, self.hours_dir = candles_dir, hours_dir
@@ -141,9 +142,11 @@ class HourlyFromCandles:
         touched = written.select(
             store.PARTITION, "asset_name", floor_time("timestamp", HOUR).alias("_hour")
         ).distinct()
-        stored = store.read_all(spark, self.candles_dir, FINAL_CANDLE_SCHEMA).withColumn(
-            "_hour", floor_time("timestamp", HOUR)
-        )
+        first = touched.agg(F.min("_hour")).scalar()
+        end = touched.agg(plus_seconds(F.max("_hour"), HOUR)).scalar()
+        stored = store.read_all(spark, self.candles_dir, FINAL_CANDLE_SCHEMA).where(
+            (F.col("timestamp") >= first) & (F.col("timestamp") < end)
+        ).withColumn("_hour", floor_time("timestamp", HOUR))
         relevant = stored.join(touched, [store.PARTITION, "asset_name", "_hour"], "left_semi")
         current = store.latest(relevant, ("asset_name", "timestamp"), FINAL_CANDLE_SCHEMA.fieldNames())
         hours = cd.candles_hourly(current).select(*HOURLY_SCHEMA.fieldNames())

@@ -34,3 +34,14 @@ def test_features_of_an_hour_ignore_it_and_later_hours(spark):
     rows = [forecast.hourly_ranges(x).where(until).select("bucket", *forecast.FEATURES).orderBy("bucket").collect()
             for x in (hours, changed)]
     assert len(rows[0]) == 20 and rows[0] == rows[1]
+
+
+def test_short_and_empty_tables_repeat_the_last_range(spark, data_dir, tmp_path):
+    updates = spark.read.parquet(f"{data_dir}/sf0.001/asset_updates.parquet")
+    first = updates.agg(F.min("timestamp")).scalar()
+    week = updates.where(F.col("timestamp") < first + F.expr("INTERVAL 7 DAYS"))
+    for name, rows in (("week", week), ("empty", updates.where("false"))):
+        rows.write.parquet(f"{tmp_path}/{name}/asset_updates.parquet")
+    found = reports.range_forecast(spark, f"{tmp_path}/week").toPandas()
+    assert len(found) and (found.forecast_pct == found.last_pct).all()
+    assert reports.range_forecast(spark, f"{tmp_path}/empty").count() == 0

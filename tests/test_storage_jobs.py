@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from candlestream.functions.casts import text_to_timestamp
+from candlestream.operators import publish, wire
 from candlestream.operators.dashboard import asset_distribution, recent_prices
 from candlestream.operators.series import candle_returns, filled_minute_candles, price_jumps
 from candlestream.plans import ingest, storage
@@ -111,3 +113,27 @@ def test_named_table_keeps_rows_and_replaces_by_id(spark):
     assert found == {"a": (" Ä b", 1.0), "b": ("x", None), "c": ("x", None)}
     assert [r.col_name for r in catalog.describe(spark, name).collect()] == ASSETS_SCHEMA.fieldNames()
     spark.sql("DROP DATABASE assets_test CASCADE")
+
+
+def test_upserted_messages_replace_rows_by_id(spark, data_dir, tmp_path):
+    messages = tables.asset_messages(spark, f"{data_dir}/sf0.001")
+    rows = publish.stored_rows(messages).toPandas().sort_values("_version").drop_duplicates("id", keep="last")
+    assert len(rows) > 3
+    # Made up for the test: three stored rows get the ids of messages.
+    table = tables.assets(spark, f"{data_dir}/sf0.001").orderBy("id").limit(50)
+    renamed = dict(zip([r.id for r in table.limit(3).collect()], rows.id))
+    table.replace(renamed, subset=["id"]).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    old = stored.toPandas()
+    assert old.id.isin(rows.id).sum() == 3
+    for _ in range(2):  # a second run changes no row
+        found = storage.upsert_messages(stored, messages, f"{tmp_path}/changes", f"{tmp_path}/rejects").toPandas()
+        found = found.set_index("id").sort_index()
+        expected = pd.concat([old[~old.id.isin(rows.id)], rows[old.columns]]).set_index("id").sort_index()
+        assert found.index.tolist() == expected.index.tolist()
+        for name in expected.columns.drop("consumed_at"):
+            same = (found[name] == expected[name]) | (found[name].isna() & expected[name].isna())
+            assert same.all(), name
+        kept = old[~old.id.isin(rows.id)].set_index("id").consumed_at
+        assert (found.consumed_at[kept.index] == kept).all()
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == wire.corrupt_records(messages).count()
