@@ -15,7 +15,7 @@ from candlestream.operators import candles, changes, dashboard, digests
 from candlestream.operators import frames as fr
 from candlestream.operators import offsets, publish
 from candlestream.operators import wire
-from candlestream.schema import ASSETS_SCHEMA, WIRE_FIELDS
+from candlestream.schema import ASSETS_SCHEMA, STREAM_SCHEMA, WIRE_FIELDS
 from candlestream.functions.timebuckets import MINUTE
 from candlestream.session import new_run_folder, use_utc
 from candlestream.settings import StreamSettings, TopicSettings
@@ -28,8 +28,9 @@ DRAIN_UPDATES = StreamSettings(output_mode="update", available_now=True)
 
 
 def landed_topic(tables_dir: str, name: str = "asset_messages") -> TopicSettings:
-    """A topic landed as Parquet message files in ``tables_dir`` (the file named ``name``)."""
-    return TopicSettings(fmt="parquet", path=tables_dir, options={"pathGlobFilter": f"{name}.parquet"})
+    """A topic landed as Parquet messages in ``tables_dir`` (the table ``name``, one file or a folder of files)."""
+    path, options = tables.stream_source(tables_dir, name)
+    return TopicSettings(fmt="parquet", path=path, options=options)
 
 
 def frames_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def fan_out_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
         console=DRAIN, table=DRAIN,
     )
     si.await_fan_out(queries, drain=True)
-    return spark.read.parquet(f"{run}/shown").drop(store.BATCH)
+    return store.read_all(spark, f"{run}/shown", STREAM_SCHEMA).select(*STREAM_SCHEMA.fieldNames())
 
 
 def sink_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Path and options of a streaming read of one named table, whether it is one file or a folder of files.
+
+    The path is a pattern that only this table matches, because a file source takes a single file by a pattern alone;
+    with a pattern, partition folders are found by naming the folder above.
+    """
+    folder = tables_dir.rstrip("/")
+    return f"{folder}/{{{name}}}.parquet", {"basePath": folder}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one named table; filters and projections reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -37,6 +37,7 @@ def read_topic_stream(spark: SparkSession, topic: TopicSettings) -> DataFrame:
     """Streaming read of the topic; with Kafka, the starting offset applies only when there is no checkpoint."""
     if topic.fmt == "kafka":
         return _from_kafka(spark.readStream.format("kafka").options(**topic.reader_options()).load())
+    read_topic(spark, topic)  # raises if nothing is there, where a stream over a pattern would stay empty
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**topic.reader_options()).format(topic.fmt)
     if topic.max_offsets_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(topic.max_offsets_per_trigger))

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from candlestream.functions.casts import text_to_timestamp
@@ -14,7 +15,7 @@ from candlestream.operators import publish, wire
 from candlestream.operators.dashboard import asset_distribution, recent_prices
 from candlestream.operators.series import candle_returns, filled_minute_candles, price_jumps
 from candlestream.plans import ingest, storage
-from candlestream.schema import ASSETS_SCHEMA
+from candlestream.schema import ASSETS_SCHEMA, MESSAGE_SCHEMA, STREAM_SCHEMA
 from candlestream.session import new_run_folder
 from candlestream.settings import StreamSettings
 from candlestream.sources import catalog, tables
@@ -101,6 +102,35 @@ def test_sinks_end_together_after_an_earlier_stream(spark, data_dir):
     assert {r[0] for r in shown.select("id").collect()} - {None} == {r[0] for r in stored.select("id").collect()}
 
 
+def landed_folders(spark, source, name, parts):
+    """A folder of tables where ``name`` is a folder of that many files, beside another table that must not be read."""
+    folder = new_run_folder(spark, "landed")
+    rows = tables.read_table(spark, source, name)
+    for part, some in enumerate(rows.randomSplit([1.0] * parts, 1)):
+        some.write.parquet(f"{tables.table_path(folder, name)}/part={part}")
+    rows.limit(5).write.parquet(tables.table_path(folder, f"{name}_old"))
+    return folder
+
+
+def test_console_shows_a_topic_landed_in_several_files(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    landed = landed_folders(spark, source, "asset_messages", 3)
+    shown, expected = (storage.fan_out_sinks(spark, x).drop("consumed_at") for x in (landed, source))
+    assert shown.count() == tables.asset_messages(spark, source).count() > 0
+    assert shown.exceptAll(expected).count() == 0
+    stored = storage.topic_to_table(spark, landed)
+    assert {r.id for r in shown.select("id").collect()} - {None} == {r.id for r in stored.select("id").collect()}
+
+
+def test_console_of_an_empty_topic_is_empty(spark):
+    folder = new_run_folder(spark, "quiet")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{folder}/asset_messages.parquet/day=1")
+    quiet = storage.fan_out_sinks(spark, folder)
+    assert quiet.columns == STREAM_SCHEMA.fieldNames() and quiet.count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        storage.fan_out_sinks(spark, f"{folder}/missing")
+
+
 def test_named_table_keeps_rows_and_replaces_by_id(spark):
     at = datetime(2025, 1, 6)
     old = [{"id": i, "asset_name": " Ä b", "close": 1.0, "consumed_at": at} for i in "ab"]
