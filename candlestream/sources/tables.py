@@ -55,14 +55,13 @@ def watch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None):
-    """Streaming read of one named table.
-
-    A single-file table is read through its folder with a file-name filter, because a file source needs a folder.
-    """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of one named table, one file or a folder of files; a missing table is an error."""
+    path, options = stream_source(tables_dir, name)
+    spark.read.schema(schema).parquet(path)  # raises if nothing is there, where a stream over a pattern would stay empty
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def stream_assets(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

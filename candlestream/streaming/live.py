@@ -69,6 +69,15 @@ SWING_SCHEMA = T.StructType(
     ]
 )
 
+HOUR_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("asset_name", T.StringType()),
+        T.StructField("collected_at", T.TimestampType()),
+        *[T.StructField(c, T.FloatType()) for c in ("low_price", "high_price")],
+        T.StructField("updates", T.LongType()),
+    ]
+)
+
 
 def latest_price_state(updates: DataFrame) -> DataFrame:
     """Per asset, the close and collection time of its greatest priced update; one state row per asset."""
@@ -187,9 +196,17 @@ def start_hour_range(updates: DataFrame, checkpoint: str, settings: StreamSettin
 
 
 def read_hour_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """What the hour-range query holds after its latest finished batch: one row per asset and collection time."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.*", "value.*").toDF("asset_name", "collected_at", "low_price", "high_price", "updates")
+    """What the hour-range query holds after its latest finished batch: one row per asset and collection time.
+
+    Before its first batch has finished there are no rows.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except Exception as err:
+        if "STDS_COMMITTED_BATCH_UNAVAILABLE" not in str(err):
+            raise
+        return spark.createDataFrame([], HOUR_STATE_SCHEMA)
+    return state.select("key.*", "value.*").toDF(*HOUR_STATE_SCHEMA.fieldNames())
 
 
 def read_hour_range(spark: SparkSession, checkpoint: str, span_seconds: int = HOUR) -> DataFrame:

@@ -131,6 +131,19 @@ def test_console_of_an_empty_topic_is_empty(spark):
         storage.fan_out_sinks(spark, f"{folder}/missing")
 
 
+def test_streams_read_tables_stored_in_several_files(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    landed = landed_folders(spark, source, "asset_updates", 3)
+    for job in (storage.live_hour_range, storage.live_latest_price):
+        assert sorted(job(spark, landed).collect()) == sorted(job(spark, source).collect()) != []
+
+
+def test_last_hour_before_any_update(spark, tmp_path):
+    (tmp_path / "asset_updates.parquet").mkdir()
+    found = storage.live_hour_range(spark, str(tmp_path))
+    assert found.columns == ["asset_name", "low_price", "high_price", "updates"] and found.count() == 0
+
+
 def test_named_table_keeps_rows_and_replaces_by_id(spark):
     at = datetime(2025, 1, 6)
     old = [{"id": i, "asset_name": " Ä b", "close": 1.0, "consumed_at": at} for i in "ab"]
