@@ -157,14 +157,15 @@ def sink_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         console=DRAIN, table=DRAIN,
     )
     si.await_fan_out(queries, drain=True)
-    return batch_digests(spark, f"{run}/table", "table").unionByName(batch_digests(spark, f"{run}/shown", "console"))
+    table = batch_digests(store.read_all(spark, f"{run}/table", ASSETS_SCHEMA), "table")
+    return table.unionByName(batch_digests(store.read_all(spark, f"{run}/shown", STREAM_SCHEMA), "console"))
 
 
-def batch_digests(spark: SparkSession, sink_dir: str, sink: str) -> DataFrame:
-    """One digest per batch of a sink's folder, over its rows with an id."""
-    rows = spark.read.parquet(sink_dir).where(F.col("id").isNotNull())
+def batch_digests(stored: DataFrame, sink: str) -> DataFrame:
+    """One digest per batch of what a sink has stored, over its rows with an id."""
+    rows = stored.where(F.col("id").isNotNull())
     return rows.groupBy(store.BATCH).agg(*digests.digest_columns(list(WIRE_FIELDS))).select(
-        F.lit(sink).alias("sink"), F.col(store.BATCH).cast("long").alias(store.BATCH), "n_rows", "hash_sum", "hash_xor")
+        F.lit(sink).alias("sink"), store.BATCH, "n_rows", "hash_sum", "hash_xor")
 
 
 def store_by_time(updates: DataFrame, table_dir: str, rows_per_file: int = 1_000_000) -> None:

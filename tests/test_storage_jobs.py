@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from candlestream.functions.casts import text_to_timestamp
-from candlestream.operators import publish, wire
+from candlestream.operators import digests, publish, wire
 from candlestream.operators.dashboard import asset_distribution, recent_prices
 from candlestream.operators.series import candle_returns, filled_minute_candles, price_jumps
 from candlestream.plans import ingest, storage
@@ -131,6 +131,22 @@ def test_console_of_an_empty_topic_is_empty(spark):
         storage.fan_out_sinks(spark, f"{folder}/missing")
 
 
+def test_digests_of_a_topic_landed_in_several_files(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    whole = [sorted(digests.combined(storage.sink_digests(spark, x), "sink").collect())
+             for x in (landed_folders(spark, source, "asset_messages", 3), source)]
+    assert whole[0] == whole[1] and [r.sink for r in whole[0]] == ["console", "table"]
+    assert whole[0][0][1:] == whole[0][1][1:] and whole[0][0].n_rows > 0
+
+
+def test_digests_of_a_topic_with_corrupt_messages_only(spark):
+    folder = new_run_folder(spark, "corrupt")
+    # Made up for the test: a value that is no datum.
+    spark.createDataFrame([(0, 0, datetime(2025, 1, 6), None, b"x")], MESSAGE_SCHEMA).write.parquet(
+        f"{folder}/asset_messages.parquet")
+    assert storage.sink_digests(spark, folder).count() == 0
+
+
 def test_streams_read_tables_stored_in_several_files(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     landed = landed_folders(spark, source, "asset_updates", 3)
