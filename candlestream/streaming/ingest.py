@@ -70,8 +70,10 @@ class TableWriter:
         self.table_dir, self.rejects_dir, self.console = table_dir, rejects_dir, console
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        decoded = wire.with_decoded(messages.select("msg_partition", "msg_offset", "broker_time", "value")).persist(
-            StorageLevel.DISK_ONLY)
+        decoded = wire.with_decoded(messages.select("msg_partition", "msg_offset", "broker_time", "value"))
+        # Only corrupt datums are needed as raw bytes, so the others don't take up disk twice.
+        raw = F.when(F.col("decode_error").isNotNull(), F.col("value"))
+        decoded = decoded.withColumn("value", raw).persist(StorageLevel.DISK_ONLY)
         try:
             store.write_batch(table_rows(decoded), self.table_dir, batch_id)
             store.write_batch(wire.corrupt_rows(decoded), self.rejects_dir, batch_id)
