backfill_frames_to_table: parse and classify landed frames once

Symptom: The backfill spent most of its CPU time on JSON frames, about 2,140 CPU seconds per GB of input.
Evidence: Frames were parsed for the rows and again for the rejects. The filters on the outcome repeated the validation rules, so the generated methods had 11,000 and 12,000 bytes of bytecode; the JVM does not compile methods above 8,000.
Fix: Frames are classified once, and the narrow result is kept on disk for both outputs. Times are read once per frame, the kind of a whole kline only if it has no start time, and the second parse that looks for trailing text builds no document.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 679 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.67 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3489 -> 1754 s, shuffle 4.24 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 4.04 GB, longest task 89 -> 48 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 798 -> 572 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.67 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -26,7 +26,7 @@ OUTCOMES = (MALFORMED, IGNORED, REJECTED, UNSUBSCRIBED, ACCEPTED)
 
 # The six decimal strings of a kline, in wire order, and the names they get.
 MEASURE_KEYS = (("o", "open"), ("h", "high"), ("l", "low"), ("c", "close"), ("v", "volume"), ("q", "quote_volume"))
-NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 # Decimal text a preview reads as a number: sign, digits with an optional point, an optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -37,11 +37,11 @@ def parse_document(text: Column) -> Column:
     """The Variant of ``text`` when it is exactly one JSON document (white space around allowed), else NULL.
 
     The parser stops after the first document and ignores what follows, so the text is parsed inside an object
-    and inside an array: content after the document breaks at least one of the two wrappers. Duplicate keys,
-    bare NaN and Infinity fail both.
+    and read through inside an array: content after the document breaks at least one of the two wrappers. Duplicate
+    keys fail the parser, bare NaN and Infinity fail both.
     """
     in_object = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
-    in_array_ok = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    in_array_ok = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
     return F.when(in_array_ok, F.try_variant_get(in_object, "$.x", "variant"))
 
 
@@ -55,7 +55,7 @@ def _kind(doc: Column, path: str) -> Column:
 
 
 def _is_number(kind: Column) -> Column:
-    return kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL")
+    return F.substring_index(kind, "(", 1).isin(*NUMBER_KINDS)
 
 
 def parsed_frames(frames: DataFrame) -> DataFrame:
@@ -83,42 +83,44 @@ def classified_frames(frames: DataFrame) -> DataFrame:
     rejected frame. The fields are typed paths of the one parse.
     """
     doc = F.col("doc")
-    kind = {key: _kind(doc, f"$.data.k.{key}") for key in ("t", "T", *[k for k, _ in MEASURE_KEYS])}
-    s_kind = _kind(doc, "$.data.s")
-    k_is_object = kind["t"].startswith("OBJECT") | _kind(doc, "$.data.k").startswith("OBJECT")
-
-    def epoch_ok(key: str) -> Column:
-        ms = F.try_variant_get(doc, f"$.data.k.{key}", "double")
-        return _is_number(kind[key]) & (ms >= F.lit(0.0)) & (ms <= F.lit(float(MAX_EPOCH_MS)))
-
-    reason = F.when(s_kind != F.lit("STRING"), F.lit("data.s is not a string")).when(
+    fields = {
+        "symbol": F.try_variant_get(doc, "$.data.s", "string"),
+        "t_ms": F.try_variant_get(doc, "$.data.k.t", "double"),
+        "close_ms": F.try_variant_get(doc, "$.data.k.T", "double"),
+        **{name: F.try_variant_get(doc, f"$.data.k.{key}", "string") for key, name in MEASURE_KEYS},
+        "n": _path(doc, "$.data.k.n"),
+        "x": _path(doc, "$.data.k.x"),
+    }
+    staged = parsed_frames(frames).withColumns({**fields, "is_kline": _has_kline(doc)})
+
+    # Only an object has a key "t". The kind of all of data.k lists its every field, so it is asked for last.
+    k_is_object = _path(doc, "$.data.k.t").isNotNull() | _kind(doc, "$.data.k").startswith("OBJECT")
+    reason = F.when(_kind(doc, "$.data.s") != F.lit("STRING"), F.lit("data.s is not a string")).when(
         ~k_is_object, F.lit("data.k is not an object")
     )
-    for key in ("t", "T"):
-        reason = reason.when(~_is_number(kind[key]), F.lit(f"k.{key} is not a number")).when(
-            ~epoch_ok(key), F.lit(f"k.{key} is out of the epoch millisecond range")
+    for key, ms in (("t", "t_ms"), ("T", "close_ms")):
+        reason = reason.when(~_is_number(_kind(doc, f"$.data.k.{key}")), F.lit(f"k.{key} is not a number")).when(
+            ~F.col(ms).between(0.0, float(MAX_EPOCH_MS)), F.lit(f"k.{key} is out of the epoch millisecond range")
         )
     for key, _ in MEASURE_KEYS:
-        reason = reason.when(kind[key] != F.lit("STRING"), F.lit(f"k.{key} is not a string"))
+        reason = reason.when(_kind(doc, f"$.data.k.{key}") != F.lit("STRING"), F.lit(f"k.{key} is not a string"))
 
-    staged = parsed_frames(frames).withColumn(
-        "reject_reason", F.when(F.col("valid") & _has_kline(doc), reason)
-    )
     stage = (
         F.when(~F.col("valid"), F.lit(MALFORMED))
-        .when(~_has_kline(doc), F.lit(IGNORED))
+        .when(~F.col("is_kline"), F.lit(IGNORED))
         .when(F.col("reject_reason").isNotNull(), F.lit(REJECTED))
         .otherwise(F.lit("valid_kline"))
     )
-    fields = [
-        F.try_variant_get(doc, "$.data.s", "string").alias("symbol"),
-        F.try_variant_get(doc, "$.data.k.t", "double").alias("t_ms"),
-        F.try_variant_get(doc, "$.data.k.T", "double").alias("close_ms"),
-        *[F.try_variant_get(doc, f"$.data.k.{key}", "string").alias(name) for key, name in MEASURE_KEYS],
-        _path(doc, "$.data.k.n").alias("n"),
-        _path(doc, "$.data.k.x").alias("x"),
-    ]
-    return staged.select(*FRAME_COLUMNS, "valid", stage.alias("stage"), "reject_reason", *fields)
+    return staged.withColumn("reject_reason", F.when(F.col("is_kline"), reason)).select(
+        *FRAME_COLUMNS, "valid", stage.alias("stage"), "reject_reason", *fields,
+        trades_text(F.col("n")).alias("trades"), closed_text(F.col("x")).alias("is_closed"))
+
+
+def kept_frames(classified: DataFrame) -> DataFrame:
+    """Classified frames with only what ``flatten_frames`` and ``frame_rejects`` read, to be stored between the two:
+    the raw text of rejected frames alone, and no Variants."""
+    raw = F.when(F.col("stage") == F.lit(REJECTED), F.col("value"))
+    return classified.withColumn("value", raw).drop("valid", "n", "x")
 
 
 def kline_filter(frames: DataFrame) -> DataFrame:
@@ -230,8 +232,8 @@ def wire_strings(named: DataFrame, ids: Column | None = None) -> DataFrame:
         (record_id() if ids is None else ids).alias("id"),
         "asset_name",
         *[F.col(name) for _, name in MEASURE_KEYS],
-        trades_text(F.col("n")).alias("trades"),
-        closed_text(F.col("x")).alias("is_closed"),
+        "trades",
+        "is_closed",
         epoch_ms_text(F.col("t_ms")).alias("timestamp"),
         epoch_ms_text(F.col("close_ms")).alias("close_time"),
         time_text(F.col("received_at")).alias("collected_at"),

@@ -8,6 +8,7 @@ settings to the ``start_*`` functions in ``candlestream.streaming``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +79,16 @@ def frames_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return si.read_assets_table(spark, f"{run}/table")
 
 
-def backfill_rows(frames: DataFrame, watch_list: DataFrame, symbol_map: DataFrame) -> DataFrame:
+def backfill_rows(
+    frames: DataFrame, watch_list: DataFrame, symbol_map: DataFrame, classified: DataFrame | None = None
+) -> DataFrame:
     """Typed table rows of landed frames with ids derived from ``recv_seq``, one row per frame row.
 
     Copies of one landed row share ``recv_seq`` and so their id; they are collapsed after validation, when only the
-    narrow typed rows of published frames are left to shuffle.
+    narrow typed rows of published frames are left to shuffle. ``classified`` is given if the frames are classified
+    already.
     """
-    classified = fr.classified_frames(frames)
+    classified = fr.classified_frames(frames) if classified is None else classified
     strings = fr.flatten_frames(classified, watch_list, symbol_map, publish.frame_row_id(F.col("recv_seq")))
     typed = wire.typed_columns(strings)[: len(WIRE_FIELDS)]
     clock = F.date_trunc("second", F.current_timestamp())
@@ -94,13 +98,17 @@ def backfill_rows(frames: DataFrame, watch_list: DataFrame, symbol_map: DataFram
 def backfill(spark: SparkSession, tables_dir: str, table_dir: str, rejects_dir: str) -> int:
     """Adds the frames of ``tables_dir`` to the table at ``table_dir``; frames already stored are left alone.
 
-    Rejected frames are kept once each, by ``recv_seq``, however often the backfill runs.
+    Rejected frames are kept once each, by ``recv_seq``, however often the backfill runs. Frames are parsed once for both.
     """
     frames = tables.kline_frames(spark, tables_dir)
-    rows = backfill_rows(frames, tables.watch_list(spark, tables_dir), tables.symbol_map(spark, tables_dir))
-    batch_id = store.insert_new(spark, rows, table_dir, ASSETS_SCHEMA, ("id",))
-    rejects = fr.frame_rejects(fr.classified_frames(frames)).dropDuplicates(["recv_seq"])
-    store.insert_new(spark, rejects, rejects_dir, rejects.schema, ("recv_seq",))
+    classified = fr.kept_frames(fr.classified_frames(frames)).persist(StorageLevel.DISK_ONLY)
+    try:
+        rows = backfill_rows(frames, tables.watch_list(spark, tables_dir), tables.symbol_map(spark, tables_dir), classified)
+        batch_id = store.insert_new(spark, rows, table_dir, ASSETS_SCHEMA, ("id",))
+        rejects = fr.frame_rejects(classified).dropDuplicates(["recv_seq"])
+        store.insert_new(spark, rejects, rejects_dir, rejects.schema, ("recv_seq",))
+    finally:
+        classified.unpersist()
     return batch_id
 
 

@@ -36,6 +36,12 @@ CASES = [
     (text(kline()) + " {}", False, False, False),
     ('{"a":1,"a":2}', False, False, False),
     ('{"data":{"k":{"o":NaN}}}', False, False, False),
+    ("", False, False, False),
+    ("1, 2", False, False, False),
+    ('1,"y":2', False, False, False),
+    ("1] [2", False, False, False),
+    ('1} {"y":2', False, False, False),
+    ('{"a":"\\x"}', False, False, False),
     ("Infinity", False, False, False),
     ("42", True, False, False),
     ('{"result":null,"id":1}', True, False, False),
@@ -86,6 +92,34 @@ def test_wire_validation(spark):
         assert r["reject_reason"] is None or r["reject_reason"].strip()
 
 
+# Made-up klines for the test and the first rule that each fails.
+REASONS = [
+    ({"k": [{"t": 1}], "s": "A"}, "data.k is not an object"),
+    ({"k": "t", "s": "A"}, "data.k is not an object"),
+    ({"k": None, "s": "A"}, "data.k is not an object"),
+    ({"k": {}, "s": "A"}, "k.t is not a number"),
+    ({"k": {"t": None}, "s": "A"}, "k.t is not a number"),
+    ({"k": {"t": {"a": 1.5}}, "s": "A"}, "k.t is not a number"),
+    ({"k": {"t": True}, "s": "A"}, "k.t is not a number"),
+    ({"k": {"t": "1"}, "s": 1}, "data.s is not a string"),
+    ({"k": {"t": 1.5, "T": 1e300}, "s": "A"}, "k.T is out of the epoch millisecond range"),
+    ({"k": {"t": -0.5, "T": 1}, "s": "A"}, "k.t is out of the epoch millisecond range"),
+    ({"k": {"t": 1.25, "T": 12345678901234567890, "o": None}, "s": "A"}, "k.T is out of the epoch millisecond range"),
+    ({"k": {"t": 1.25, "T": 2, "o": None}, "s": "A"}, "k.o is not a string"),
+]
+
+
+def test_first_failed_rule_of_odd_klines(spark):
+    rows = [(i, None, text({"data": data})) for i, (data, _) in enumerate(REASONS)]
+    frames = spark.createDataFrame([*rows, (len(rows), None, None)], "recv_seq long, received_at timestamp, value string")
+    classified = fr.classified_frames(frames)
+    expected = {i: reason for i, (_, reason) in enumerate(REASONS)}
+    for rejects in (fr.frame_rejects(classified), fr.frame_rejects(fr.kept_frames(classified))):
+        found = rejects.collect()
+        assert {r.recv_seq: r.reject_reason for r in found} == expected
+        assert {r.recv_seq: r.value for r in found} == {i: value for i, _, value in rows}
+
+
 def test_outcomes_account_for_every_frame(spark):
     counts = {r["outcome"]: r["frames"] for r in fr.frame_outcome_counts(
         fr.with_subscription(fr.classified_frames(_frames(spark)), _watch_list(spark))).collect()}

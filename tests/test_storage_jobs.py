@@ -18,7 +18,7 @@ from candlestream.plans import ingest, storage
 from candlestream.schema import ASSETS_SCHEMA, MESSAGE_SCHEMA, STREAM_SCHEMA
 from candlestream.session import new_run_folder
 from candlestream.settings import StreamSettings
-from candlestream.sources import catalog, tables
+from candlestream.sources import catalog, store, tables
 from candlestream.streaming import ingest as streams
 
 
@@ -77,6 +77,21 @@ def test_second_backfill_changes_nothing(spark, data_dir):
     assert counts[0] == counts[1] and min(counts[0]) > 0
 
 
+def test_backfill_parses_frames_once_for_rows_and_rejects(spark, data_dir, monkeypatch):
+    plans = []
+
+    def written(rows, *place, write=store.write_batch):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(rows, *place)
+
+    monkeypatch.setattr(store, "write_batch", written)
+    storage.backfill_frames_to_table(spark, f"{data_dir}/sf0.001")
+    assert len(plans) == 2
+    for plan in plans:
+        stored, _, source = plan.partition("InMemoryRelation")
+        assert source and "parseJson" not in stored
+
+
 def test_console_prints_every_row(capsys):
     rows = [(f"line {i}",) for i in range(2 * streams.PRINTED_AT_ONCE + 7)]
     streams._print_rows(iter(rows))
