frames_to_table: classify a micro-batch once for records and rejects

Symptom: Two stages of frames_to_table parsed and validated the same frames, one for the topic's records and one for the rejects.
Evidence: The micro-batch was stored as raw JSON text, so both writes started again from the text: 21 and 9 JVM CPU seconds of the whole query's 38 on 303,514 frames.
Fix: The publisher stores the narrow classified frames in place of the raw text, on disk, and both writes read those. The outer copy of the raw batch is gone, as it is now read once. frames_to_topic uses the same publisher.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 947 -> 565 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.23 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3656 -> 1937 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 18.88 -> 7.37 GB, longest task 86 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 835 -> 702 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.23 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -25,14 +25,13 @@ def frame_row_id(*key: Column) -> Column:
 
 
 def published_records(
-    frames: DataFrame, watch_list: DataFrame, symbol_map: DataFrame, ids: Column | None = None
+    classified: DataFrame, watch_list: DataFrame, symbol_map: DataFrame, ids: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The records a set of landed frames publishes, ``(recv_seq, id, value)``, and the rejected frames.
+    """The records a set of classified frames publishes, ``(recv_seq, id, value)``, and the rejected frames.
 
     Malformed, non-kline and unsubscribed frames publish nothing and are dropped; rejected frames go to the second
     result with the failed rule. ``ids`` defaults to a fresh UUID per record.
     """
-    classified = fr.classified_frames(frames)
     strings = fr.flatten_frames(classified, watch_list, symbol_map, ids)
     records = strings.select("recv_seq", "id", wire.encode_datum([F.col(c) for c in WIRE_FIELDS]).alias("value"))
     return records, fr.frame_rejects(classified)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlestream.operators import wire
+from candlestream.operators.frames import classified_frames, kept_frames
 from candlestream.operators.publish import VERSION_TYPE, published_records, table_rows
 from candlestream.schema import ASSETS_SCHEMA, MESSAGE_SCHEMA
 from candlestream.settings import CONSOLE_STREAM, TABLE_STREAM, StreamSettings, TopicSettings
@@ -30,19 +31,19 @@ PRINTED_AT_ONCE = 1000
 
 class TopicPublisher:
     """Micro-batch writer of the producer: publishes the records of valid, subscribed klines and lands the
-    rejected frames with their reason in ``rejects_dir``."""
+    rejected frames with their reason in ``rejects_dir``. A batch is read and parsed once for both."""
 
     def __init__(self, topic: TopicSettings, watch_list: DataFrame, symbol_map: DataFrame, rejects_dir: str):
         self.topic, self.watch_list, self.symbol_map, self.rejects_dir = topic, watch_list, symbol_map, rejects_dir
 
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
-        frames = frames.persist()
+        classified = kept_frames(classified_frames(frames)).persist(StorageLevel.DISK_ONLY)
         try:
-            records, rejects = published_records(frames, self.watch_list, self.symbol_map)
+            records, rejects = published_records(classified, self.watch_list, self.symbol_map)
             publish_batch(records, self.topic, batch_id)
             store.write_batch(rejects, self.rejects_dir, batch_id)
         finally:
-            frames.unpersist()
+            classified.unpersist()
 
 
 def _print_rows(rows: Iterable[Row]) -> None:
@@ -196,11 +197,7 @@ class FramesToTable:
         self.args = (watch_list, symbol_map, topic, table_dir, rejects_dir)
 
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
-        frames = frames.persist()
-        try:
-            ingest_frames_batch(frames, *self.args, batch_id)
-        finally:
-            frames.unpersist()
+        ingest_frames_batch(frames, *self.args, batch_id)
 
 
 def start_frames_to_table(

@@ -116,6 +116,29 @@ def test_streamed_frames_with_a_restart_equal_one_batch(spark, watched, names):
     assert {r.id for r in published.collect()} == {r.id for r in stored.collect()}
 
 
+def test_a_batch_is_parsed_once_for_records_and_rejects(spark, watched, names, monkeypatch):
+    plans = []
+
+    def seen(write):
+        def wrapped(rows, *place):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            write(rows, *place)
+        return wrapped
+
+    monkeypatch.setattr(streams, "publish_batch", seen(streams.publish_batch))
+    monkeypatch.setattr(streams.store, "write_batch", seen(streams.store.write_batch))
+    run = new_run_folder(spark, "published")
+    topic = TopicSettings(fmt="parquet", path=f"{run}/topic")
+    frames = landed(spark, [frame(), frame(o=1.5), None, "", frame()])
+    streams.TopicPublisher(topic, watched, names, f"{run}/rejects")(frames, 0)
+    assert len(plans) == 2
+    for plan in plans:
+        stored, _, source = plan.partition("InMemoryRelation")
+        assert source and "parseJson" not in stored
+    assert sorted(r.recv_seq for r in spark.read.parquet(topic.path).collect()) == [0, 4]
+    assert [r.value for r in spark.read.parquet(f"{run}/rejects").collect()] == [frame(o=1.5)]
+
+
 def test_live_results_over_several_files_equal_the_batch(spark, data_dir):
     updates = tables.assets(spark, f"{data_dir}/sf0.001")
     run = new_run_folder(spark, "live")
